@@ -14,7 +14,7 @@ ISO_DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 def iso_date(col: ColumnOrStr) -> Column:
     """A valid calendar date written exactly ``yyyy-MM-dd``, else NULL."""
     c = _col(col)
-    return F.when(c.rlike(ISO_DATE_SHAPE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE_SHAPE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def _session_is_utc() -> bool:
