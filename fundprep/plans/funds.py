@@ -299,14 +299,16 @@ def sector_weights_long_job(spark: SparkSession, base: str) -> DataFrame:
     return sector_weights_long(sheets(spark, base))
 
 
-def fund_master(sheet_rows: DataFrame, maps: DataFrame) -> DataFrame:
+def fund_master(sheet_rows: DataFrame, maps: DataFrame, keep=("_c37",)) -> DataFrame:
     """One clean row per fund code. Among a code's rows the smallest name
     (NULL last), then smallest manager, is used; ``n_rows`` counts them.
 
     One shuffle on the code; the choice is a window over each code's rows.
     """
-    df = sheet_rows.select(fund_code().alias("code"), "_c1", "_c2", "_c3", "_c6", "_c7",
-                           "_c8", "_c37").filter(F.col("code").isNotNull())
+    base_cols = ["_c1", "_c2", "_c3", "_c6", "_c7", "_c8"]
+    df = sheet_rows.select(fund_code().alias("code"), *base_cols,
+                           *[c for c in keep if c not in base_cols]).filter(
+        F.col("code").isNotNull())
     w = Window.partitionBy("code").orderBy(F.col("_c1").asc_nulls_last(),
                                            F.col("_c2").asc_nulls_last())
     df = (df.withColumn("_rn", F.row_number().over(w))
@@ -322,14 +324,15 @@ def fund_master(sheet_rows: DataFrame, maps: DataFrame) -> DataFrame:
         df = recode_from_table(df, "_c7", "size", maps, "size", "null")
     return df.select("code", squeeze_spaces("_c1").alias("name"), "style", "size",
                      upper_trim("_c8").alias("currency"), iso_date("_c3").alias("inception"),
-                     F.col("n_rows").cast("int").alias("n_rows"), "_c37")
+                     F.col("n_rows").cast("int").alias("n_rows"),
+                     *[c for c in keep if c not in base_cols])
 
 
 MASTER_COLUMNS = ["code", "name", "style", "size", "currency", "inception", "n_rows"]
 
 
-def fund_master_from(spark: SparkSession, base: str) -> DataFrame:
-    return fund_master(sheets(spark, base), code_maps(spark, base))
+def fund_master_from(spark: SparkSession, base: str, keep=("_c37",)) -> DataFrame:
+    return fund_master(sheets(spark, base), code_maps(spark, base), keep)
 
 
 def fund_master_job(spark: SparkSession, base: str) -> DataFrame:

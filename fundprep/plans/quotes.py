@@ -255,7 +255,7 @@ def feed_delivery_report_job(spark: SparkSession, base: str) -> DataFrame:
     formats = load_formats(spark, base)
     raw = formats.prepare(read_table(spark, base, "fund_quotes"))
     quote_time = formats.per_feed(lambda f: parse_local_timestamp("quote_ts", f.ts_pattern))
-    late = quote_time < F.col("received_at") - F.expr("INTERVAL 24 HOURS")
+    late = F.timestamp_diff("MICROSECOND", quote_time, F.col("received_at")) > 24 * 3_600_000_000
     messages = (raw.groupBy("feed_id", "quote_id")
                 .agg(F.count(F.lit(1)).alias("copies"),
                      F.first("fund_code").alias("fund_code"),
