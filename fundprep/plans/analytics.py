@@ -187,9 +187,11 @@ def policy_constrained_weights(spark: SparkSession, base: str) -> DataFrame:
     master = FS.fund_master_from(spark, base)
     sectors = FS.sector_weights_long(FS.sheets(spark, base))
     attrs = master.select(F.col("code").alias("fund_code"), "style", "size", "currency")
-    sec = (sectors.groupBy(F.col("code").alias("fund_code"))
-           .agg(F.map_from_entries(F.collect_list(F.struct(
-               "sector", (F.col("weight_pct").cast("double") / 100.0)))).alias("sectors")))
+    per_sector = sectors.groupBy("code", "sector").agg(
+        (F.sum(F.col("weight_pct").cast("double")) / 100.0).alias("fraction"))
+    sec = (per_sector.groupBy(F.col("code").alias("fund_code"))
+           .agg(F.map_from_entries(F.collect_list(F.struct("sector", "fraction")))
+                .alias("sectors")))
     book = (held.join(attrs, "fund_code", "left").join(sec, "fund_code", "left")
             .select("investor_id", "fund_code", "weight", "style", "size", "currency",
                     F.to_json("sectors").alias("sectors")))

@@ -385,3 +385,49 @@ def preview_job(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
     not a full sort)."""
     inv = read_table(spark, base, "investors").select("investor_id", "display_name")
     return inv.orderBy("investor_id").limit(n)
+
+
+# Reference SQL (DuckDB dialect, input tables as views by name) used by the
+# tests to check the jobs above.
+SELECT_RENAME_DROP_SQL = """
+SELECT _c9 AS content,
+       CASE WHEN regexp_full_match(_c0, '[0-9]+(\\.[0-9]*)?')
+            THEN TRY_CAST(regexp_extract(_c0, '^[0-9]+') AS INTEGER) END AS id
+FROM fund_sheets
+"""
+
+CAST_INT_SQL = """
+SELECT limit_id, dim_value,
+       CASE WHEN regexp_full_match(dim_value, '[0-9]+(\\.[0-9]*)?')
+            THEN TRY_CAST(regexp_extract(dim_value, '^[0-9]+') AS INTEGER) END AS fund_id
+FROM policy_limits WHERE dimension = 'fund'
+"""
+
+DECIMAL_FIXED_SQL = """
+SELECT _c37,
+       CASE WHEN regexp_full_match(replace(_c37, '''', ''), '([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+            THEN TRY_CAST(replace(_c37, '''', '') AS DECIMAL(18,1)) END AS net_assets
+FROM fund_sheets
+"""
+
+FUND_MASTER_SQL = """
+WITH coded AS (
+  SELECT *, CASE WHEN regexp_full_match(replace(_c0, '''', ''), '[0-9]+')
+                 THEN TRY_CAST(replace(_c0, '''', '') AS BIGINT) END AS code
+  FROM fund_sheets),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY code ORDER BY _c1 ASC NULLS LAST,
+                                                       _c2 ASC NULLS LAST) AS rn,
+            count(*) OVER (PARTITION BY code) AS n
+  FROM coded WHERE code IS NOT NULL),
+style AS (SELECT from_value, to_value FROM code_maps WHERE map_name = 'style'),
+size AS (SELECT from_value, to_value FROM code_maps WHERE map_name = 'size')
+SELECT r.code, trim(regexp_replace(r._c1, ' +', ' ', 'g')) AS name,
+       (SELECT to_value FROM style s WHERE s.from_value IS NOT DISTINCT FROM r._c6) AS style,
+       (SELECT to_value FROM size z WHERE z.from_value IS NOT DISTINCT FROM r._c7) AS size,
+       upper(trim(r._c8)) AS currency,
+       CASE WHEN regexp_full_match(r._c3, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN TRY_CAST(r._c3 AS DATE) END AS inception,
+       CAST(r.n AS INTEGER) AS n_rows
+FROM ranked r WHERE rn = 1
+"""

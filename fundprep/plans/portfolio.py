@@ -387,3 +387,29 @@ def min_variance_weights_job(spark: SparkSession, base: str) -> DataFrame:
     pairs = held_pairs(book)
     cov = return_covariance(pairs, Q.returns_from(spark, base))
     return min_variance_weights(pairs, cov)
+
+
+# Reference SQL (DuckDB dialect, input tables as views by name) used by the
+# tests to check the jobs above.
+POSITION_BOOK_LATEST_SQL = """
+WITH latest AS (
+  SELECT *, max(as_of) OVER (PARTITION BY investor_id, fund_code) AS latest_as_of
+  FROM positions),
+per_source AS (
+  SELECT *, row_number() OVER (PARTITION BY investor_id, fund_code, source
+                               ORDER BY recorded_at DESC, position_id DESC) AS rn
+  FROM latest WHERE as_of = latest_as_of)
+SELECT investor_id, fund_code, max(as_of) AS as_of, sum(units) AS units,
+       CASE WHEN count(cost_basis) = count(*) THEN sum(cost_basis) END AS cost_basis,
+       CAST(count(*) AS INTEGER) AS n_sources
+FROM per_source WHERE rn = 1 GROUP BY investor_id, fund_code
+"""
+
+LIMITS_AS_OF_SQL = """
+SELECT s.investor_id, s.as_of, l.limit_id, l.dimension, l.dim_value, l.min_weight,
+       l.max_weight, l.target_weight
+FROM (SELECT DISTINCT investor_id, as_of FROM positions) s
+JOIN policy_limits l ON l.investor_id = s.investor_id
+WHERE l.valid_from <= CAST(s.as_of AS TIMESTAMP)
+  AND (l.valid_to IS NULL OR l.valid_to > CAST(s.as_of AS TIMESTAMP))
+"""

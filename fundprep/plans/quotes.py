@@ -355,3 +355,47 @@ def fund_code_reconcile_job(spark: SparkSession, base: str) -> DataFrame:
                         F.col("_sheet").isNotNull().alias("in_sheets"),
                         F.coalesce("n_quotes", F.lit(0)).alias("n_quotes"))
             .filter(F.col("in_quotes") != F.col("in_sheets")))
+
+
+# Reference SQL (DuckDB dialect, input tables as views by name) used by the
+# tests to check the jobs above.
+NUMERIC_PARSE_QUALITY_SQL = """
+WITH q AS (
+  SELECT q.*, f.group_chars, f.decimal_mark,
+         '([0-9]+(' || regexp_escape(f.decimal_mark) || '[0-9]*)?|'
+           || regexp_escape(f.decimal_mark) || '[0-9]+)' AS pat
+  FROM fund_quotes q LEFT JOIN feed_formats f USING (feed_id))
+SELECT feed_id, count(*) AS n_rows, count(price_text) AS n_price_text,
+       count(*) FILTER (WHERE price_text IS NOT NULL AND NOT coalesce(
+         regexp_full_match(translate(price_text, group_chars, ''), pat), false)) AS n_price_bad,
+       count(volume_text) AS n_volume_text,
+       count(*) FILTER (WHERE volume_text IS NOT NULL AND NOT coalesce(
+         regexp_full_match(translate(volume_text, group_chars, ''), pat), false)) AS n_volume_bad,
+       CAST(n_price_bad AS DOUBLE) / NULLIF(n_price_text, 0) AS bad_share
+FROM q GROUP BY feed_id
+"""
+
+VALUE_MAP_JOIN_SQL = """
+SELECT q.quote_id, q.currency,
+       CASE WHEN m.map_name IS NOT NULL THEN m.to_value ELSE q.currency END AS currency_code
+FROM fund_quotes q
+LEFT JOIN (SELECT DISTINCT map_name, from_value, to_value FROM code_maps
+           WHERE map_name = 'currency') m
+  ON q.currency IS NOT DISTINCT FROM m.from_value
+"""
+
+FUND_CODE_RECONCILE_SQL = """
+WITH parsed AS (
+  SELECT translate(trim(q.fund_code), f.group_chars, '') AS t
+  FROM fund_quotes q LEFT JOIN feed_formats f USING (feed_id)),
+quoted AS (
+  SELECT CAST(t AS BIGINT) AS code, count(*) AS n_quotes FROM parsed
+  WHERE regexp_full_match(t, '[0-9]+') GROUP BY 1),
+sheets AS (
+  SELECT DISTINCT CAST(replace(_c0, '''', '') AS BIGINT) AS code FROM fund_sheets
+  WHERE regexp_full_match(replace(_c0, '''', ''), '[0-9]+'))
+SELECT coalesce(q.code, s.code) AS code, q.code IS NOT NULL AS in_quotes,
+       s.code IS NOT NULL AS in_sheets, coalesce(q.n_quotes, 0) AS n_quotes
+FROM quoted q FULL JOIN sheets s ON q.code = s.code
+WHERE (q.code IS NULL) <> (s.code IS NULL)
+"""
