@@ -124,9 +124,18 @@ def parse_signed_double(col: ColumnOrStr) -> Column:
 def parse_whole(col: ColumnOrStr, group_chars: ColumnOrStr = "",
                 mark: ColumnOrStr = ".") -> Column:
     """A locale number that must be whole, as bigint; NULL if it has a
-    non-zero fraction, does not parse or overflows."""
-    dec = normalize_number(col, group_chars, mark).try_cast(DecimalType(38, 6))
-    return F.when(dec == F.floor(dec), dec.try_cast("bigint"))
+    non-zero fraction, does not parse or overflows.
+
+    One anchored regular expression both validates the text and captures
+    its integer digits (a fraction of zeros is allowed).
+    """
+    stripped = strip_chars(col, group_chars)
+    q = _quoted(mark)
+    whole = F.concat(F.lit(r"\A([0-9]+)(?:"), q, F.lit(r"0*)?\z"))
+    zero = F.concat(F.lit(r"\A"), q, F.lit(r"0+\z"))
+    digits = F.call_function("regexp_extract", stripped, whole, F.lit(1))
+    return F.when(digits != "", digits.try_cast("bigint")).when(
+        F.regexp_like(stripped, zero), F.lit(0).cast("bigint"))
 
 
 def parse_digits(col: ColumnOrStr, delete_chars: str = "") -> Column:
