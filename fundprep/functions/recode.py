@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundprep.functions.numbers import ColumnOrStr, _col
-from fundprep.operators.lookup import BROADCAST_LIMIT, LITERAL_LIMIT, bounded_rows, checked_broadcast
+from fundprep.operators.lookup import (BROADCAST_LIMIT, LITERAL_LIMIT, bounded_rows,
+                                      checked_broadcast)
 
 ON_MISSING = ("error", "null", "keep")
 
@@ -32,12 +33,13 @@ def _missing(c: Column, on_missing: str) -> Column:
 
 
 def recode(col: ColumnOrStr, mapping: Mapping[str | None, str | None],
-           on_missing: str = "error") -> Column:
+           on_missing: str = "error", null_entry: bool = True) -> Column:
     """Recode whole values through ``mapping`` (case and spaces count).
 
     ``on_missing`` decides what an unmapped value gives: ``"error"`` fails
     the job naming the value, ``"null"`` gives NULL, ``"keep"`` keeps the
-    input.
+    input. With ``null_entry=False`` a NULL input stays NULL instead of
+    using the dictionary's NULL entry.
     """
     if mapping is None:
         raise ValueError("a mapping is required")
@@ -50,7 +52,9 @@ def recode(col: ColumnOrStr, mapping: Mapping[str | None, str | None],
         hit = F.when(F.map_contains_key(m, c), F.element_at(m, c)).otherwise(missing)
     else:
         hit = missing
-    if None in mapping:
+    if not null_entry:
+        on_null = F.lit(None).cast("string")
+    elif None in mapping:
         on_null = F.lit(mapping[None]).cast("string")
     else:
         on_null = missing
@@ -77,8 +81,6 @@ def recode_join(df: DataFrame, col: str, out: str, lookup: DataFrame,
     """Recode ``col`` into ``out`` through a lookup table by a null-safe left
     join. Every input row appears exactly once: the lookup is reduced to one
     row per key before the join."""
-    if on_missing == "error":
-        raise ValueError("the join form supports on_missing 'null' or 'keep'")
     entries = (lookup.select(F.col(key).alias("_lk_key"), F.col(value).alias("_lk_val"))
                .dropDuplicates(["_lk_key"]))
     entries = entries.withColumn("_lk_hit", F.lit(True))

@@ -302,6 +302,8 @@ def sector_weights_long_job(spark: SparkSession, base: str) -> DataFrame:
 def fund_master(sheet_rows: DataFrame, maps: DataFrame, keep=("_c37",)) -> DataFrame:
     """One clean row per fund code. Among a code's rows the smallest name
     (NULL last), then smallest manager, is used; ``n_rows`` counts them.
+    Style and size are recoded through their dictionaries; a missing style
+    or size stays NULL (so it can be learned later), an unmapped one is NULL.
 
     One shuffle on the code; the choice is a window over each code's rows.
     """
@@ -317,11 +319,13 @@ def fund_master(sheet_rows: DataFrame, maps: DataFrame, keep=("_c37",)) -> DataF
     style_map = mapping_from_table(maps, "style")
     size_map = mapping_from_table(maps, "size")
     if style_map is not None and size_map is not None:
-        df = df.withColumn("style", recode("_c6", style_map, "null")) \
-               .withColumn("size", recode("_c7", size_map, "null"))
+        df = df.withColumn("style", recode("_c6", style_map, "null", null_entry=False)) \
+               .withColumn("size", recode("_c7", size_map, "null", null_entry=False))
     else:
-        df = recode_from_table(df, "_c6", "style", maps, "style", "null")
-        df = recode_from_table(df, "_c7", "size", maps, "size", "null")
+        df = recode_from_table(df, "_c6", "style", maps.filter(F.col("from_value").isNotNull()),
+                               "style", "null")
+        df = recode_from_table(df, "_c7", "size", maps.filter(F.col("from_value").isNotNull()),
+                               "size", "null")
     return df.select("code", squeeze_spaces("_c1").alias("name"), "style", "size",
                      upper_trim("_c8").alias("currency"), iso_date("_c3").alias("inception"),
                      F.col("n_rows").cast("int").alias("n_rows"),
@@ -423,8 +427,8 @@ ranked AS (
 style AS (SELECT from_value, to_value FROM code_maps WHERE map_name = 'style'),
 size AS (SELECT from_value, to_value FROM code_maps WHERE map_name = 'size')
 SELECT r.code, trim(regexp_replace(r._c1, ' +', ' ', 'g')) AS name,
-       (SELECT to_value FROM style s WHERE s.from_value IS NOT DISTINCT FROM r._c6) AS style,
-       (SELECT to_value FROM size z WHERE z.from_value IS NOT DISTINCT FROM r._c7) AS size,
+       (SELECT to_value FROM style s WHERE s.from_value = r._c6) AS style,
+       (SELECT to_value FROM size z WHERE z.from_value = r._c7) AS size,
        upper(trim(r._c8)) AS currency,
        CASE WHEN regexp_full_match(r._c3, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
             THEN TRY_CAST(r._c3 AS DATE) END AS inception,
