@@ -391,7 +391,7 @@ def preview_job(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
     return inv.orderBy("investor_id").limit(n)
 
 
-# Reference SQL (DuckDB dialect, input tables as views by name) used by the
+# The same results stated in SQL (DuckDB dialect, input tables as views by name), used by the
 # tests to check the jobs above.
 SELECT_RENAME_DROP_SQL = """
 SELECT _c9 AS content,

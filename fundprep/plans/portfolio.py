@@ -389,7 +389,7 @@ def min_variance_weights_job(spark: SparkSession, base: str) -> DataFrame:
     return min_variance_weights(pairs, cov)
 
 
-# Reference SQL (DuckDB dialect, input tables as views by name) used by the
+# The same results stated in SQL (DuckDB dialect, input tables as views by name), used by the
 # tests to check the jobs above.
 POSITION_BOOK_LATEST_SQL = """
 WITH latest AS (

@@ -357,7 +357,7 @@ def fund_code_reconcile_job(spark: SparkSession, base: str) -> DataFrame:
             .filter(F.col("in_quotes") != F.col("in_sheets")))
 
 
-# Reference SQL (DuckDB dialect, input tables as views by name) used by the
+# The same results stated in SQL (DuckDB dialect, input tables as views by name), used by the
 # tests to check the jobs above.
 NUMERIC_PARSE_QUALITY_SQL = """
 WITH q AS (
