@@ -57,7 +57,7 @@ def running_total(df: DataFrame, group: str, bucket: str, order: list[str], valu
     before = totals.select(group, bucket, (F.sum("_total").over(
         Window.partitionBy(group).orderBy(bucket)) - F.col("_total")).alias("_before"))
     return (df.withColumn("_inside", F.sum(value).over(inside) - F.col(value))
-            .join(before, [group, bucket])
+            .join(before.hint("merge"), [group, bucket])
             .withColumn(out, F.col("_before") + F.col("_inside"))
             .drop("_before", "_inside"))
 
@@ -133,7 +133,8 @@ def mix_sources(docs: DataFrame, weight: Column, max_repeats: int = 3, block_wor
     begin = F.greatest(F.col("start"), F.col("block") * block_words)
     end = F.least(F.col("start") + F.col("size"), F.col("block") * block_words
                   + F.least(F.lit(block_words), F.col("left")))
-    schedule = (slots.join(pieces, ["source_key", "block"])
+    # Spark takes unfolded rows for as few as they were before, and would broadcast them.
+    schedule = (slots.hint("merge").join(pieces, ["source_key", "block"])
                 .select("position", "epoch", "source_key", "block", "doc_id", "start",
                         (begin - F.col("start")).alias("first_word"), (end - begin).alias("words"))
                 .where("words > 0"))
