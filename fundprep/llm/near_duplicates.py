@@ -11,8 +11,9 @@ similarity of 0.75 or more. The join is exact and works in these steps:
    set). All classes with such a shingle meet in the block of the smallest of
    them.
 4. In a block, signature trees (``signature_tree``) find the pairs that may be
-   similar, and exact set comparison decides. Pairs that are connected already
-   are skipped.
+   similar. A first walk has only bitmaps and leaves out documents without a
+   possible partner; a second one has the texts of the rest, and exact set
+   comparison decides. Pairs that are connected already are skipped.
 5. A block with more than ``block_rows`` documents is split. The parts share a
    few documents, so that large groups of copies merge at once. Then only the
    documents outside the block's main component are compared with the others.
@@ -35,17 +36,19 @@ from pyspark.sql import functions as F
 
 from fundprep.llm.components import components
 from fundprep.llm.hashing import collected, mixed, runs, small_batches, table_parts, word_hashes
-from fundprep.llm.signature_tree import Tree, close_pairs, width_for
+from fundprep.llm.signature_tree import Tree, bitmap, close_pairs, folded, width_for
 from fundprep.llm.tables import corpus_table, kept
 
 ORDER_BITS = 18
 LOW = np.uint64(64 - ORDER_BITS)
 PART = 1 << 14
 SHARED_ROWS = 8
+HOT_SHARE = 2**-13
 
 
-def shingle_ranks(docs: DataFrame, size: int) -> np.ndarray:
-    """Ranks of the 2**ORDER_BITS hash ranges of shingles, rarest first."""
+def shingle_ranks(docs: DataFrame, size: int) -> tuple[np.ndarray, int]:
+    """Ranks of the 2**ORDER_BITS hash ranges of shingles, rarest first, and
+    the first rank of those that hold over HOT_SHARE of all shingles."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << ORDER_BITS, np.int64)
@@ -58,7 +61,7 @@ def shingle_ranks(docs: DataFrame, size: int) -> np.ndarray:
     counts = collected(docs.select("text").mapInArrow(count, "part int, counts binary"), 1 << ORDER_BITS, PART)
     ranks = np.empty(len(counts), np.uint64)
     ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.uint64)
-    return ranks
+    return ranks, int((counts <= HOT_SHARE * counts.sum()).sum())
 
 
 def shingle_sets(texts: pa.Array, ranks: np.ndarray, size: int) -> list[np.ndarray]:
@@ -76,8 +79,8 @@ def set_class(shingles: np.ndarray) -> tuple[int, int]:
 
 
 def least_tokens(docs: DataFrame, ranks, size: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, class, class2, rare): each document's class and
-    the shingles one of which any similar set must share."""
+    """(doc_id, n_shingles, class, class2, rare, marks): each document's class,
+    the shingles one of which any similar set must share, and its bitmap."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -89,11 +92,53 @@ def least_tokens(docs: DataFrame, ranks, size: int, percent: int) -> DataFrame:
             rare = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(keep))), pa.int32()), pa.array(rare))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array([c[0] for c in classes], pa.int64()),
-                 pa.array([c[1] for c in classes], pa.int64()), rare],
-                ["doc_id", "n_shingles", "class", "class2", "rare"])
+                 pa.array([c[1] for c in classes], pa.int64()), rare,
+                 pa.array([bitmap(s).tobytes() for s in sets], pa.binary())],
+                ["doc_id", "n_shingles", "class", "class2", "rare", "marks"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, class long, class2 long, rare array<long>")
+        run, "doc_id long, n_shingles long, class long, class2 long, rare array<long>, marks binary")
+
+
+def with_partner(members: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``members`` (block, doc_id, n_shingles, marks) that may be
+    similar to another one of their block, judged by bitmaps alone."""
+
+    def partners(docs: list[tuple[int, int, bytes]]) -> set[int]:
+        found: set[int] = set()
+        by_width: dict[int, list[tuple[int, int, bytes]]] = {}
+        for doc in docs:
+            by_width.setdefault(len(doc[2]), []).append(doc)
+        some = {w: ([d[0] for d in of], np.array([d[1] for d in of]),
+                    np.stack([np.frombuffer(d[2], np.uint64) for d in of])) for w, of in by_width.items()}
+        for width, (ids, sizes, marks) in some.items():
+            tree = Tree(marks, sizes)
+            pairs = [(ids[i], ids[j]) for i, j in close_pairs(tree, tree, percent)]
+            if 2 * width in some:  # similar sets differ by one step of width at most
+                more, more_sizes, more_marks = some[2 * width]
+                pairs += [(ids[i], more[j]) for i, j in close_pairs(tree, Tree(folded(more_marks), more_sizes), percent)]
+            found.update(i for pair in pairs for i in pair)
+        return found
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, docs = None, []
+
+        def rows(found: list[tuple[int, int]]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)],
+                                              ["block", "doc_id"])
+
+        for batch in batches:
+            found = []
+            for name, *doc in zip(*(batch[c].to_pylist() for c in ("block", "doc_id", "n_shingles", "marks"))):
+                if name != block:
+                    found += [(block, i) for i in partners(docs)]
+                    block, docs = name, []
+                docs.append(doc)
+            yield rows(found)
+        yield rows([(block, i) for i in partners(docs)])
+
+    rows = members.select("block", "doc_id", "n_shingles", "marks")
+    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(run, "block long, doc_id long")
 
 
 def linked(groups: DataFrame, keys: list[str], ranks, size: int, percent: int) -> DataFrame:
@@ -116,9 +161,11 @@ def linked(groups: DataFrame, keys: list[str], ranks, size: int, percent: int) -
                 i = root[i]
             return i
 
-        width = width_for(sets)
-        left = Tree(sets[:len(members)], width)
-        right, shift = (Tree(sets[len(members):], width), len(members)) if probes else (left, 0)
+        sizes = np.array([len(s) for s in sets])
+        marks = np.stack([bitmap(s, width_for(sizes.max())) for s in sets])
+        n = len(members)
+        left = Tree(marks[:n], sizes[:n])
+        right, shift = (Tree(marks[n:], sizes[n:]), n) if probes else (left, 0)
         for i, j in close_pairs(left, right, percent):
             j += shift
             x, y = find(i), find(j)
@@ -154,15 +201,23 @@ def linked(groups: DataFrame, keys: list[str], ranks, size: int, percent: int) -
 def similar_documents(docs: DataFrame, percent: int = 75, shingle_words: int = 5, block_rows: int = 512) -> DataFrame:
     """(doc_id, n_shingles, component_id) of ``docs`` (doc_id, text)."""
     spark = docs.sparkSession
-    ranks = spark.sparkContext.broadcast(shingle_ranks(docs, shingle_words))
+    ranks, first_hot = shingle_ranks(docs, shingle_words)
+    ranks = spark.sparkContext.broadcast(ranks)
     sets = kept(least_tokens(docs, ranks, shingle_words, percent), "shingle-sets")
     classes = (sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("class", "class2")
                .agg(F.min("doc_id").alias("first_doc")))
 
+    def meeting(tokens: DataFrame) -> DataFrame:
+        met = (tokens.groupBy("token").agg(F.min("class").alias("block"), F.max("class").alias("last"))
+               .where("block <> last").select("token", "block"))
+        return tokens.join(met.hint("merge"), "token").select("class", "block")
+
+    # Rare shingles are shuffled once for both steps. Hot ones are counted before
+    # they are shuffled, and Spark splits their join.
     tokens = sets.select("class", F.explode("rare").alias("token"))
-    met = (tokens.groupBy("token").agg(F.min("class").alias("block"), F.max("class").alias("last"))
-           .where("block <> last").select("token", "block"))
-    members = kept(tokens.join(met, "token").select("class", "block").distinct(), "block-members")
+    hot = F.shiftrightunsigned("token", int(LOW)) >= first_hot
+    members = kept(meeting(tokens.where(~hot).repartition("token")).union(meeting(tokens.where(hot))).distinct(),
+                   "block-members")
     sizes = members.groupBy("block").agg(F.count("*").alias("n"))
     members = members.join(sizes, "block").withColumn(
         "parts", F.ceil(F.col("n") / block_rows).cast("int"))
@@ -173,6 +228,11 @@ def similar_documents(docs: DataFrame, percent: int = 75, shingle_words: int = 5
         members.join(classes.select("class", "first_doc"), "class")
         .select("block", "class", F.col("first_doc").alias("doc_id"), "parts", own.alias("part"), shared.alias("shared")),
         "block-places")
+    marks = sets.select("doc_id", "class", "n_shingles", "marks")
+    alive = with_partner(members.where("parts = 1").join(marks, ["doc_id", "class"]), percent)
+    members = kept(members.where("parts = 1").join(alive, ["block", "doc_id"], "left_semi")
+                   .union(members.where("parts > 1").select("block", "doc_id", "class", "parts", "part", "shared")),
+                   "block-places")
 
     def with_text(rows: DataFrame) -> DataFrame:
         return rows.join(docs.select("doc_id", "text"), "doc_id")

@@ -17,17 +17,32 @@ FANOUT = 8
 WIDEST = 1 << 15
 
 
+def bitmap(tokens: np.ndarray, width: int | None = None) -> np.ndarray:
+    """The set's bitmap: four bits or more for each token, up to a bound."""
+    width = width or width_for(len(tokens))
+    bits = np.zeros(width, bool)
+    bits[(tokens & np.uint64(width - 1)).astype(np.int64)] = True
+    return np.packbits(bits).view(np.uint64)
+
+
+def width_for(size: int) -> int:
+    return min(WIDEST, max(256, 1 << int(4 * size - 1).bit_length()))
+
+
+def folded(marks: np.ndarray) -> np.ndarray:
+    """Bitmaps of half the width."""
+    half = marks.shape[-1] // 2
+    return marks[..., :half] | marks[..., half:]
+
+
 class Tree:
-    """A signature tree over sorted arrays of distinct 64-bit tokens."""
-
-    def __init__(self, sets: list[np.ndarray], width: int) -> None:
-        # Sets that share their least token are often alike, so they become neighbours.
-        self.order = np.array(sorted(range(len(sets)), key=lambda i: sets[i][0]))
-        bits = np.zeros((len(sets), width), bool)
-        for row, i in enumerate(self.order):
-            bits[row, (sets[i] & np.uint64(width - 1)).astype(np.int64)] = True
-        marks = np.packbits(bits, axis=1).view(np.uint64)
-        sizes = np.array([len(sets[i]) for i in self.order])
+    """A signature tree over equally wide bitmaps (rows of ``marks``) of sets
+    with ``sizes`` tokens."""
+
+    def __init__(self, marks: np.ndarray, sizes: np.ndarray) -> None:
+        # Bitmaps that begin alike are often alike, so they become neighbours.
+        self.order = np.lexsort(marks[:, :4].T)
+        marks, sizes = marks[self.order], sizes[self.order]
         # Tokens beyond the set's bits share a bit with another one.
         extra = sizes - np.bitwise_count(marks).sum(1).astype(np.int64)
         self.levels = [(marks, sizes, sizes, extra)]
@@ -39,11 +54,6 @@ class Tree:
                                 np.maximum.reduceat(extra, cuts)))
 
 
-def width_for(sets: list[np.ndarray]) -> int:
-    """Bits for a bitmap: four for each token of the largest set, up to a bound."""
-    return min(WIDEST, max(256, 1 << int(4 * max(map(len, sets)) - 1).bit_length()))
-
-
 def close_pairs(a: Tree, b: Tree, percent: int) -> Iterator[tuple[int, int]]:
     """Pairs of sets, one of each tree, whose Jaccard similarity may reach
     ``percent``. With one tree twice, every pair comes once."""
