@@ -229,13 +229,13 @@ def similar_documents(docs: DataFrame, percent: int = 75, shingle_words: int = 5
         .select("block", "class", F.col("first_doc").alias("doc_id"), "parts", own.alias("part"), shared.alias("shared")),
         "block-places")
     marks = sets.select("doc_id", "class", "n_shingles", "marks")
-    alive = with_partner(members.where("parts = 1").join(marks, ["doc_id", "class"]), percent)
+    alive = with_partner(members.where("parts = 1").hint("merge").join(marks, ["doc_id", "class"]), percent)
     members = kept(members.where("parts = 1").join(alive, ["block", "doc_id"], "left_semi")
                    .union(members.where("parts > 1").select("block", "doc_id", "class", "parts", "part", "shared")),
                    "block-places")
 
     def with_text(rows: DataFrame) -> DataFrame:
-        return rows.join(docs.select("doc_id", "text"), "doc_id")
+        return rows.hint("merge").join(docs.select("doc_id", "text"), "doc_id")
 
     parts = F.when(F.col("shared"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
     groups = members.withColumns({"part": F.explode(parts), "probe": F.lit(0)})
