@@ -57,25 +57,43 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64), starts
 
 
-def context_counts(docs: DataFrame) -> np.ndarray:
-    """Continuation counts of every word in all, ordinary and toxic documents;
-    ``toxic`` is NULL where a document only counts for the first."""
-    n = 1 << WORD_BITS
+def distinct_words(docs: DataFrame) -> DataFrame:
+    """(doc_id, places): the table places of each document's different words,
+    which are far smaller to shuffle than its text."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((3, n), np.int64)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             places, starts = words(batch["text"])
             text = np.repeat(np.arange(batch.num_rows), np.diff(starts))
             once = np.unique((text << WORD_BITS) | places)
-            text, places = once >> WORD_BITS, once & (n - 1)
-            label = batch["toxic"].fill_null(-1).to_numpy()[text]
-            total[0] += np.bincount(places, minlength=n)
-            for kind in (0, 1):
-                total[1 + kind] += np.bincount(places[label == kind], minlength=n)
+            ends = np.searchsorted(once, np.arange(batch.num_rows + 1) << WORD_BITS) * 4
+            data = (once & ((1 << WORD_BITS) - 1)).astype(np.int32)
+            column = pa.Array.from_buffers(pa.binary(), batch.num_rows,
+                                           [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], column], ["doc_id", "places"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, places binary")
+
+
+def context_counts(docs: DataFrame) -> np.ndarray:
+    """Continuation counts of every word in all, ordinary and toxic documents,
+    from (places, toxic); ``toxic`` is NULL where only the first counts."""
+    n = 1 << WORD_BITS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((3, n), np.int64)
+        for batch in batches:
+            groups: dict[int, list[bytes]] = {0: [], 1: [], 2: []}
+            for places, toxic in zip(batch["places"].to_pylist(), batch["toxic"].to_pylist()):
+                groups[0 if toxic is None else 1 + toxic].append(places)
+            for kind, places in groups.items():
+                counts = np.bincount(np.frombuffer(b"".join(places), np.int32), minlength=n)
+                total[0] += counts
+                if kind:
+                    total[kind] += counts
         yield table_parts(total.ravel(), PART)
 
-    tables = docs.select("text", "toxic").mapInArrow(count, "part int, counts binary")
+    tables = docs.select("places", "toxic").mapInArrow(count, "part int, counts binary")
     return collected(tables, 3 * n, PART).reshape(3, n)
 
 
@@ -116,8 +134,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, held_out, score, predicted) of ``docs`` (doc_id, text), learnt
     from ``labels`` (doc_id, toxic)."""
     known = (labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").where(fold() > 0)
-             .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
-    counting = docs.select("doc_id", "text").join(known.where(fold() < FOLDS - 1), "doc_id", "left")
+             .groupBy("doc_id").agg(F.max((F.col("toxic") > 0).cast("int")).alias("toxic")))
+    counting = distinct_words(docs).join(known.where(fold() < FOLDS - 1).hint("merge"), "doc_id", "left")
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(context_counts(counting)))
     found = kept(likelihood_features(docs, ratios), "likelihoods")
 
