@@ -39,9 +39,9 @@ from fundprep.llm.hashing import collected, mixed, runs, small_batches, table_pa
 from fundprep.llm.signature_tree import Tree, bitmap, close_pairs, folded, width_for
 from fundprep.llm.tables import corpus_table, kept
 
-ORDER_BITS = 18
+ORDER_BITS = 20
 LOW = np.uint64(64 - ORDER_BITS)
-PART = 1 << 14
+PART = 1 << 15
 SHARED_ROWS = 8
 HOT_SHARE = 2**-13
 

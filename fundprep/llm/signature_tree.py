@@ -18,7 +18,7 @@ WIDEST = 1 << 15
 
 
 def bitmap(tokens: np.ndarray, width: int | None = None) -> np.ndarray:
-    """The set's bitmap: four bits or more for each token, up to a bound."""
+    """The set's bitmap, with one to two bits for each token."""
     width = width or width_for(len(tokens))
     bits = np.zeros(width, bool)
     bits[(tokens & np.uint64(width - 1)).astype(np.int64)] = True
@@ -26,7 +26,7 @@ def bitmap(tokens: np.ndarray, width: int | None = None) -> np.ndarray:
 
 
 def width_for(size: int) -> int:
-    return min(WIDEST, max(256, 1 << int(4 * size - 1).bit_length()))
+    return min(WIDEST, max(256, 1 << int(size - 1).bit_length()))
 
 
 def folded(marks: np.ndarray) -> np.ndarray:
