@@ -163,7 +163,7 @@ def collected(tables: DataFrame, n: int, size: int) -> np.ndarray:
     return out
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], text: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], text: str, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of text; a longer text
     is a batch of its own."""
     for batch in batches:

@@ -41,7 +41,7 @@ from fundprep.llm.tables import corpus_table, kept
 
 ORDER_BITS = 20
 LOW = np.uint64(64 - ORDER_BITS)
-PART = 1 << 15
+PART = 1 << 8
 SHARED_ROWS = 8
 HOT_SHARE = 2**-13
 

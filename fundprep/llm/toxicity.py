@@ -39,7 +39,7 @@ from fundprep.llm.hashing import NOT_WORD, collected, small_batches, table_parts
 from fundprep.llm.tables import corpus_table, kept
 
 WORD_BITS = 20
-PART = 1 << 15
+PART = 1 << 8
 FOLDS = 5
 STRETCHES = (1, 16)
 FEATURES = ["overall", "length", *(f"stretch_{n}" for n in STRETCHES)]
