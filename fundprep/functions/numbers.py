@@ -82,7 +82,7 @@ def normalize_number(col: ColumnOrStr, group_chars: ColumnOrStr = "",
 SIGNED_PATTERN = r"\A-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 UNSIGNED_PATTERN = r"\A(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 DIGITS_PATTERN = r"\A[0-9]+\z"
-WHOLE_PATTERN = r"\A[0-9]+(?:\.[0-9]*)?\z"
+WHOLE_PATTERN = r"\A[0-9]+(?:\.[0-9]+)?\z"
 
 
 def normalize_signed(col: ColumnOrStr) -> Column:
@@ -148,8 +148,8 @@ def parse_digits(col: ColumnOrStr, delete_chars: str = "") -> Column:
 def truncate_to_int(col: ColumnOrStr) -> Column:
     """Digits with an optional fraction, cut to a 32-bit integer.
 
-    ``12.7`` gives 12; padded, signed, grouped or out-of-range text gives
-    NULL.
+    ``12.7`` gives 12; padded, signed, grouped or out-of-range text and a
+    point without digits after it give NULL.
     """
     c = _col(col)
     whole = F.regexp_extract(c, r"\A([0-9]+)", 1)

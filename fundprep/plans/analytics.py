@@ -217,7 +217,8 @@ def fund_sheet_typed_load(spark: SparkSession, base: str, out_dir: str) -> DataF
     types = {r["column_name"]: r["type_name"]
              for r in infer.column_types(sheets, FUND_SHEET_COLUMNS).collect()}
     typed = infer.typed_projection(sheets, types)
-    numeric = [c for c in FUND_SHEET_COLUMNS if types[c].startswith("decimal")]
+    # The fund code identifies the fund, so a missing one is never filled.
+    numeric = [c for c in FUND_SHEET_COLUMNS if c != "_c0" and types[c].startswith("decimal")]
     means = typed.agg(*[F.avg(c).alias(c) for c in numeric]).first() if numeric else {}
     filled_flags = [F.col(c).isNull() & F.lit(means[c] is not None) for c in numeric]
     cols = []

@@ -395,14 +395,14 @@ def preview_job(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
 # tests to check the jobs above.
 SELECT_RENAME_DROP_SQL = """
 SELECT _c9 AS content,
-       CASE WHEN regexp_full_match(_c0, '[0-9]+(\\.[0-9]*)?')
+       CASE WHEN regexp_full_match(_c0, '[0-9]+(\\.[0-9]+)?')
             THEN TRY_CAST(regexp_extract(_c0, '^[0-9]+') AS INTEGER) END AS id
 FROM fund_sheets
 """
 
 CAST_INT_SQL = """
 SELECT limit_id, dim_value,
-       CASE WHEN regexp_full_match(dim_value, '[0-9]+(\\.[0-9]*)?')
+       CASE WHEN regexp_full_match(dim_value, '[0-9]+(\\.[0-9]+)?')
             THEN TRY_CAST(regexp_extract(dim_value, '^[0-9]+') AS INTEGER) END AS fund_id
 FROM policy_limits WHERE dimension = 'fund'
 """

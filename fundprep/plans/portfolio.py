@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundprep.functions import numbers as N
@@ -201,9 +201,12 @@ def rebalance_trades(spark: SparkSession, base: str) -> DataFrame:
          .filter(F.col("total") > 0))
     t = asof_join(t, closes, "fund_code", "latest_as_of", "day", ["close"])
     t = t.filter(F.col("close").isNotNull())
-    cur = held.select("investor_id", "fund_code", F.col("weight").alias("current_weight"))
+    cur = held.select("investor_id", "fund_code", F.col("weight").alias("current_weight"),
+                      F.lit(True).alias("_held"))
+    # Not held is a weight of 0; held without a known weight stays unknown.
     t = t.join(cur, ["investor_id", "fund_code"], "left") \
-        .withColumn("current_weight", F.coalesce("current_weight", F.lit(0.0)))
+        .withColumn("current_weight", F.when(F.col("_held"), F.col("current_weight"))
+                    .otherwise(F.lit(0.0)))
     trade_value = (F.col("target_weight") - F.col("current_weight")) * F.col("total")
     return t.select("investor_id", "fund_code", "current_weight", "target_weight",
                     trade_value.alias("trade_value"),
@@ -288,19 +291,26 @@ def fund_performance_report_job(spark: SparkSession, base: str) -> DataFrame:
     return performance_report(Q.closes_from(spark, base))
 
 
+def correlation(a: str, b: str) -> Column:
+    """Pearson correlation of two columns; NULL where one of them is constant."""
+    both = F.col(a).isNotNull() & F.col(b).isNotNull()
+    spread = F.stddev_samp(F.when(both, F.col(a))) * F.stddev_samp(F.when(both, F.col(b)))
+    return F.try_divide(F.covar_samp(a, b), spread)
+
+
 def fund_beta(returns: DataFrame, market_fund: int = MARKET_FUND,
               min_common: int = MIN_COMMON) -> DataFrame:
     """Beta and correlation of every fund against the market fund's returns
     on common dates. The market series has one row per day, so it is
     broadcast after a size check."""
     market = returns.filter(F.col("fund_code") == market_fund).select(
-        "day", F.col("ret").alias("_m"))
-    df = returns.join(checked_broadcast(market), "day")
+        "day", F.col("ret").alias("_m"), F.lit(True).alias("_day"))
+    df = returns.join(checked_broadcast(market), "day", "left")
     agg = df.groupBy("fund_code").agg(
-        F.count(F.lit(1)).cast("int").alias("n_common"),
+        F.count("_day").cast("int").alias("n_common"),
         F.covar_samp("ret", "_m").alias("_cov"),
         F.var_samp("_m").alias("_var"),
-        F.corr("ret", "_m").alias("_corr"))
+        correlation("ret", "_m").alias("_corr"))
     ok = (F.col("n_common") >= min_common) & (F.col("_var") > 0)
     is_market = F.col("fund_code") == market_fund
     return agg.select(
@@ -352,7 +362,7 @@ def return_covariance(pairs: DataFrame, returns: DataFrame,
     agg = df.groupBy("fund_a", "fund_b").agg(
         F.count(F.lit(1)).cast("int").alias("n_common"),
         F.covar_samp("_ra", "_rb").alias("_cov"),
-        F.corr("_ra", "_rb").alias("_corr"))
+        correlation("_ra", "_rb").alias("_corr"))
     out = p.join(agg, ["fund_a", "fund_b"], "left")
     enough = F.coalesce(F.col("n_common"), F.lit(0)) >= min_common
     return out.select("fund_a", "fund_b",

@@ -105,7 +105,7 @@ def test_parse_with_column_formats(spark):
 def test_truncate_to_int(spark):
     vals = ["12.7", "12", " 12", "-1", "1'000", "3000000000", None, "12."]
     got = [r[0] for r in one_col(spark, vals).select(N.truncate_to_int("v")).collect()]
-    assert got == [12, 12, None, None, None, None, None, 12]
+    assert got == [12, 12, None, None, None, None, None, None]
 
 
 @pytest.mark.parametrize("values,expected", [
