@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundprep.llm.hashing import LINE_END, NOT_WORD, ODD, mixed, small_batches, word_hashes
-from fundprep.llm.tables import corpus_table
+from fundprep.llm.tables import corpus_table, kept
 
 #: Usual notices by licence family.
 NOTICES = {
@@ -82,8 +82,8 @@ def trained(background: list[str], turns: int = 150, seed: int = 5) -> tuple[np.
         for notice in notices:
             words = notice.split()
             for i in range(40):
-                kept = words if i < 20 else [w for w in words if random.random() > 0.1]
-                texts.append(" ".join(kept))
+                some = words if i < 20 else [w for w in words if random.random() > 0.1]
+                texts.append(" ".join(some))
                 labels.append(1 + FAMILIES.index(family))
     seen, unseen = background[::2], background[1::2]
     texts, labels = texts + seen, np.array(labels + [UNKNOWN] * len(seen))
@@ -109,7 +109,9 @@ def trained(background: list[str], turns: int = 150, seed: int = 5) -> tuple[np.
 def scan_licences(docs: DataFrame, background_docs: int = 200, agreement: float = 0.6) -> DataFrame:
     """(doc_id, licences, n_notices, confidence) for each document of ``docs``
     (doc_id, text): the families named, in order of their names."""
-    sample = docs.select("text").where("text IS NOT NULL").orderBy(F.xxhash64("text")).limit(background_docs).collect()
+    # Written first, so that the driver gets the sample and not one from every task.
+    sample = kept(docs.select("text").where("text IS NOT NULL").orderBy(F.xxhash64("text")).limit(background_docs),
+                  "licence-background").collect()
     known = [set(features(pa.array([n]))[3].tolist()) for ns in NOTICES.values() for n in ns]
 
     def agrees(pairs: set[int], notices: list[set[int]]) -> bool:
