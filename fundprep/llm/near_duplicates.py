@@ -234,12 +234,11 @@ def similar_documents(docs: DataFrame, percent: int = 75, shingle_words: int = 5
                    .union(members.where("parts > 1").select("block", "doc_id", "class", "parts", "part", "shared")),
                    "block-places")
 
-    def with_text(rows: DataFrame) -> DataFrame:
-        return rows.hint("merge").join(docs.select("doc_id", "text"), "doc_id")
-
+    # All texts are shuffled once; later steps read those of the members only.
+    texts = kept(members.hint("merge").join(docs.select("doc_id", "text"), "doc_id"), "member-texts")
     parts = F.when(F.col("shared"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
-    groups = members.withColumns({"part": F.explode(parts), "probe": F.lit(0)})
-    links = kept(linked(with_text(groups), ["block", "part"], ranks, shingle_words, percent), "similar")
+    groups = texts.withColumns({"part": F.explode(parts), "probe": F.lit(0)})
+    links = kept(linked(groups, ["block", "part"], ranks, shingle_words, percent), "similar")
     found = kept(components(links), "components")
 
     # Blocks in several parts: whatever lies outside the main component meets all other parts.
@@ -257,7 +256,9 @@ def similar_documents(docs: DataFrame, percent: int = 75, shingle_words: int = 5
                            turn.alias("turn"), F.lit(1).alias("probe")))
         inside = split.select("block", "class", "doc_id", "part",
                               F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"), F.lit(0).alias("probe"))
-        more = linked(with_text(outside.union(inside)), ["block", "part", "turn"], ranks, shingle_words, percent)
+        again = outside.union(inside).hint("merge").join(
+            texts.where("parts > 1").select("block", "doc_id", "text"), ["block", "doc_id"])
+        more = linked(again, ["block", "part", "turn"], ranks, shingle_words, percent)
         found = kept(components(links.union(kept(more, "similar"))), "components")
 
     places = classes.join(found, classes["first_doc"] == found["node"], "left").select(
