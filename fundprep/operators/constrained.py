@@ -16,21 +16,16 @@ import json
 import numpy as np
 import pandas as pd
 
+from fundprep.operators.minvar import project_to_simplex
+
 OUTPUT_SCHEMA = ("investor_id long, fund_code long, current_weight double, weight double, "
-                 "max_violation double, feasible boolean")
+                 "max_violation double, feasible boolean, status string")
 TOLERANCE = 1e-6
 
 
-def project_to_simplex(v: np.ndarray) -> np.ndarray:
-    u = np.sort(v)[::-1]
-    css = np.cumsum(u)
-    rho = np.nonzero(u * np.arange(1, len(v) + 1) > (css - 1.0))[0][-1]
-    theta = (css[rho] - 1.0) / (rho + 1.0)
-    return np.maximum(v - theta, 0.0)
-
-
 def halfspaces(book: pd.DataFrame, limits: pd.DataFrame) -> list[tuple[np.ndarray, float]]:
-    """Constraints ``a'w <= b`` from the limits that apply to the book."""
+    """Constraints ``a'w <= b`` from the limits. Where the book holds nothing of
+    what a limit is about, ``a`` is zero, and a minimum can't be met."""
     out = []
     funds = book["fund_code"].astype("int64").to_numpy()
     sectors = [json.loads(s) if isinstance(s, str) else {} for s in book["sectors"]]
@@ -50,8 +45,6 @@ def halfspaces(book: pd.DataFrame, limits: pd.DataFrame) -> list[tuple[np.ndarra
             a = np.array([s.get(lim.dim_value, 0.0) or 0.0 for s in sectors], dtype=float)
         else:
             continue
-        if not a.any():
-            continue
         if hi is not None:
             out.append((a, hi))
         if lo is not None:
@@ -59,24 +52,34 @@ def halfspaces(book: pd.DataFrame, limits: pd.DataFrame) -> list[tuple[np.ndarra
     return out
 
 
-def dykstra(x0: np.ndarray, cons: list[tuple[np.ndarray, float]], cycles: int = 3000,
-            ) -> np.ndarray:
-    x = x0.copy()
-    sets = len(cons) + 1
-    incr = [np.zeros_like(x) for _ in range(sets)]
-    for _ in range(cycles):
-        prev = x.copy()
-        y = x + incr[0]
-        x = project_to_simplex(y)
-        incr[0] = y - x
-        for i, (a, b) in enumerate(cons, start=1):
-            y = x + incr[i]
-            excess = a @ y - b
-            x = y - (excess / (a @ a)) * a if excess > 0 else y
-            incr[i] = y - x
-        if np.abs(x - prev).max() < 1e-12:
-            break
-    return x
+def contradict(cons: list[tuple[np.ndarray, float]], pulls: np.ndarray) -> bool:
+    """Whether the constraints, weighted by ``pulls``, exclude every portfolio:
+    their weighted left side is at least its smallest component."""
+    left = sum(p * a for p, (a, _) in zip(pulls, cons))
+    return left.min() - sum(p * b for p, (_, b) in zip(pulls, cons)) > 1e-9 * pulls.sum()
+
+
+def closest_weights(x: np.ndarray, cons: list[tuple[np.ndarray, float]], max_cycles: int = 20_000,
+                    ) -> tuple[np.ndarray, str]:
+    """The portfolio closest to ``x`` that meets ``cons``, and how it ended:
+    ``optimal``, ``infeasible`` (proven) or ``not converged``."""
+    to_simplex, pulls = np.zeros_like(x), np.zeros(len(cons))
+    for cycle in range(1, max_cycles + 1):
+        y = x + to_simplex
+        x = portfolio = project_to_simplex(y)
+        moved = np.abs(y - x - to_simplex).max()
+        to_simplex = y - x
+        for i, (a, b) in enumerate(cons):
+            y = x + pulls[i] * a
+            pull = max(0.0, (a @ y - b) / (a @ a))
+            x = y - pull * a
+            moved = max(moved, abs(pull - pulls[i]))
+            pulls[i] = pull
+        if moved < 1e-10:
+            return portfolio, "optimal"
+        if cycle % 50 == 0 and contradict(cons, pulls):
+            return portfolio, "infeasible"
+    return portfolio, "not converged"
 
 
 def solve_investor(book: pd.DataFrame, limits: pd.DataFrame) -> pd.DataFrame:
@@ -84,14 +87,16 @@ def solve_investor(book: pd.DataFrame, limits: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(columns=OUTPUT_SCHEMA_COLUMNS)
     current = book["weight"].to_numpy(dtype=float)
     cons = halfspaces(book, limits)
-    w = dykstra(current, cons) if cons else project_to_simplex(current)
+    w, status = closest_weights(current, [(a, b) for a, b in cons if a.any()])
+    if any(b < 0 and not a.any() for a, b in cons):
+        status = "infeasible"
     violation = max([0.0, abs(w.sum() - 1.0), float(max(0.0, -w.min()))]
                     + [float(a @ w - b) for a, b in cons])
     return pd.DataFrame({"investor_id": book["investor_id"].astype("int64"),
                          "fund_code": book["fund_code"].astype("int64"),
                          "current_weight": current, "weight": w,
-                         "max_violation": violation, "feasible": violation <= TOLERANCE})
+                         "max_violation": violation, "feasible": violation <= TOLERANCE, "status": status})
 
 
 OUTPUT_SCHEMA_COLUMNS = ["investor_id", "fund_code", "current_weight", "weight",
-                         "max_violation", "feasible"]
+                         "max_violation", "feasible", "status"]
