@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 VERSION_PREFIX = "v="
 
@@ -32,16 +31,17 @@ def _jvm_fs(spark: SparkSession, path: str):
     return fs, hadoop_path
 
 
-def versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Committed versions of a versioned table, oldest first."""
+def versions(spark: SparkSession, table_dir: str, committed: bool = True) -> list[int]:
+    """Versions of a versioned table, oldest first: the committed ones, or
+    also those whose write broke off."""
     fs, root = _jvm_fs(spark, table_dir)
     if not fs.exists(root):
         return []
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith(VERSION_PREFIX) and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if name.startswith(VERSION_PREFIX) and (not committed or fs.exists(
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             found.append(int(name[len(VERSION_PREFIX):]))
     return sorted(found)
 
@@ -61,12 +61,13 @@ def upsert_versioned(spark: SparkSession, rows: DataFrame, table_dir: str,
                      keys: list[str], order: list[str]) -> DataFrame:
     """Merge ``rows`` into the table at ``table_dir`` by ``keys``: the row
     greatest by ``order`` wins, so a late row replaces the stored one only
-    if it is later by that order. Returns the new version, read back."""
+    if it is later by that order. Returns the new version, read back. What a
+    broken-off write left behind is neither read nor touched."""
     found = versions(spark, table_dir)
     current = spark.read.parquet(version_path(table_dir, found[-1])) if found else None
     merged = rows if current is None else current.unionByName(rows.select(*current.columns))
     merged = latest_per_key(merged, keys, order)
-    target = version_path(table_dir, (found[-1] + 1) if found else 1)
+    target = version_path(table_dir, max(versions(spark, table_dir, committed=False), default=0) + 1)
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
@@ -76,7 +77,3 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     also cuts the lineage for later stages."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-__all__ = ["latest_per_key", "upsert_versioned", "read_current", "versions",
-           "write_table", "AnalysisException"]

@@ -180,7 +180,8 @@ def quote_feed_load_job(spark: SparkSession, base: str) -> DataFrame:
 def load_quote_feed(spark: SparkSession, raw: DataFrame, formats: FeedFormats,
                     table_dir: str) -> DataFrame:
     parsed = parse_quotes(raw, formats)
-    quarantined_quotes(parsed).write.mode("append").parquet(f"{table_dir}/_quarantine")
+    refused = quarantined_quotes(parsed)
+    upsert_versioned(spark, refused, f"{table_dir}/_quarantine", refused.columns, ["received_at"])
     return upsert_versioned(spark, typed_quotes(parsed), f"{table_dir}/quotes",
                             QUOTE_KEY, QUOTE_ORDER).select(*QUOTE_COLUMNS)
 
