@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundprep.functions.numbers import ColumnOrStr, _col
-from fundprep.operators.lookup import (BROADCAST_LIMIT, LITERAL_LIMIT, bounded_rows,
-                                      checked_broadcast)
+from fundprep.operators.lookup import LITERAL_LIMIT, bounded_rows
 
 ON_MISSING = ("error", "null", "keep")
 
@@ -84,7 +83,6 @@ def recode_join(df: DataFrame, col: str, out: str, lookup: DataFrame,
     entries = (lookup.select(F.col(key).alias("_lk_key"), F.col(value).alias("_lk_val"))
                .dropDuplicates(["_lk_key"]))
     entries = entries.withColumn("_lk_hit", F.lit(True))
-    entries = checked_broadcast(entries, BROADCAST_LIMIT)
     joined = df.join(entries, df[col].eqNullSafe(entries["_lk_key"]), "left")
     fallback = _missing(F.col(col), on_missing)
     return (joined

@@ -18,7 +18,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundprep.operators.lookup import LITERAL_LIMIT, bounded_rows, checked_broadcast
+from fundprep.operators.lookup import LITERAL_LIMIT, bounded_rows
 
 FORMAT_FIELDS = ("feed_name", "group_chars", "decimal_mark", "ts_pattern", "charset", "priority")
 
@@ -54,7 +54,6 @@ class FeedFormats:
             F.col("feed_id").alias("_ff_feed_id"),
             *[F.col(c).alias(f"_ff_{c}") for c in FORMAT_FIELDS],
         )
-        fmt = checked_broadcast(fmt)
         return df.join(fmt, df[feed_col] == fmt["_ff_feed_id"], "left").drop("_ff_feed_id")
 
     def per_feed(self, fn: Callable[[FeedFormat], Column], feed_col: str = "feed_id",
@@ -78,8 +77,8 @@ class FeedFormats:
         """Add each row's feed priority (higher wins)."""
         if self.compiled:
             return df.withColumn(out, self.per_feed(lambda f: F.lit(f.priority), feed_col))
-        pri = checked_broadcast(self.table.select(F.col("feed_id").alias("_fp_feed"),
-                                                  F.col("priority").alias(out)))
+        pri = self.table.select(F.col("feed_id").alias("_fp_feed"),
+                                F.col("priority").alias(out))
         return df.join(pri, df[feed_col] == pri["_fp_feed"], "left").drop("_fp_feed")
 
     def with_name(self, df: DataFrame, out: str = "feed_name",
@@ -87,6 +86,6 @@ class FeedFormats:
         """Add each row's feed name, NULL for unknown feeds."""
         if self.compiled:
             return df.withColumn(out, self.per_feed(lambda f: F.lit(f.feed_name), feed_col))
-        names = checked_broadcast(self.table.select(F.col("feed_id").alias("_fn_feed"),
-                                                    F.col("feed_name").alias(out)))
+        names = self.table.select(F.col("feed_id").alias("_fn_feed"),
+                                  F.col("feed_name").alias(out))
         return df.join(names, df[feed_col] == names["_fn_feed"], "left").drop("_fn_feed")

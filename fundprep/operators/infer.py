@@ -19,9 +19,13 @@ from fundprep.functions.dates import iso_date
 
 
 def cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(column_name, value)`` for every cell of ``columns``, NULLs kept."""
+    """``(column_name, value)`` for every cell of ``columns``, NULLs kept, and
+    one more NULL per column, so that a table without rows has every column."""
+    names = df.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"),
+        F.lit(None).cast("string").alias("value"))
     return df.select([F.col(c).cast("string").alias(c) for c in columns]).unpivot(
-        [], list(columns), "column_name", "value")
+        [], list(columns), "column_name", "value").union(names)
 
 
 def shape_type_name(max_int: Column, max_frac: Column) -> Column:

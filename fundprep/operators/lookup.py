@@ -1,24 +1,16 @@
-"""Small lookup tables: size-checked before they are broadcast or compiled
-into a plan.
+"""Small lookup tables: size-checked before they are compiled into a plan.
 
-A lookup is only broadcast or turned into a literal after its row count is
-proven to be under a bound. Beyond the bound the callers fall back to a
-shuffle join, which Adaptive Query Execution can split if a key is hot.
+A lookup is only turned into a literal after its row count is proven to be
+under a bound. Beyond the bound callers join it, and Spark chooses how from the
+sizes it measures.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Rows a lookup may have to be compiled into a literal expression.
 LITERAL_LIMIT = 5_000
-# Rows a lookup may have to be broadcast to every task.
-BROADCAST_LIMIT = 2_000_000
-
-
-class LookupTooLarge(RuntimeError):
-    """A lookup is larger than the bound a caller set for it."""
 
 
 def bounded_rows(df: DataFrame, limit: int) -> list | None:
@@ -29,13 +21,3 @@ def bounded_rows(df: DataFrame, limit: int) -> list | None:
     """
     rows = df.limit(limit + 1).collect()
     return rows if len(rows) <= limit else None
-
-
-def has_at_most(df: DataFrame, limit: int) -> bool:
-    return df.limit(limit + 1).count() <= limit
-
-
-def checked_broadcast(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``limit`` rows, else ``df`` as it
-    is (a shuffle join then applies)."""
-    return F.broadcast(df) if has_at_most(df, limit) else df

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fundprep.functions import numbers as N
 from fundprep.functions.recode import mapping_from_table
-from fundprep.operators import constrained, infer
+from fundprep.operators import constrained, infer, minvar
 from fundprep.operators.ml import DecimalParser, ValueMapper
 from fundprep.operators.tables import write_table
 from fundprep.plans import funds as FS
@@ -44,6 +44,8 @@ def ml_stages(spark: SparkSession, base: str, model_dir: str) -> DataFrame:
     yield) on large funds, save it, reload it and apply it to every row."""
     sheets = FS.sheets(spark, base)
     mapping = mapping_from_table(FS.code_maps(spark, base), "style", limit=100_000)
+    if mapping is None:
+        raise ValueError("a stage holds up to 100000 entries; recode larger dictionaries with recode_from_table")
     pipeline = Pipeline(stages=[
         ValueMapper(inputCol="_c6", outputCol="style", mapping=ValueMapper.encode(mapping),
                     onMissing="null"),
@@ -149,20 +151,24 @@ def fund_risk_clusters_job(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- forecast
 
 
-def return_forecast(closes: DataFrame, horizon: int = 20, lookback: int = 60) -> DataFrame:
+def return_forecast(closes: DataFrame, horizon: int = 20, half_life: int = 60) -> DataFrame:
     """Forecast of each fund's return over the next ``horizon`` trading days
-    from the drift and volatility of its last ``lookback`` daily log
-    returns: expected return ``exp(h * mean) - 1`` and a one-sigma band."""
+    from the drift and volatility of all its daily log returns: expected return
+    ``exp(h * mean) - 1`` and a one-sigma band. A return weighs half as much as
+    one ``half_life`` returns later. A single return gives no band."""
     w = Window.partitionBy("fund_code").orderBy("day")
     close = F.col("close").cast("double")
     logret = F.log(F.try_divide(close, F.lag(close).over(w)))
-    df = closes.select("fund_code", "day", logret.alias("r"))
-    df = df.filter(F.col("r").isNotNull())
+    df = closes.select("fund_code", "day", logret.alias("r")).filter(F.col("r").isNotNull())
     last = Window.partitionBy("fund_code").orderBy(F.col("day").desc())
-    df = df.withColumn("_k", F.row_number().over(last)).filter(F.col("_k") <= lookback)
-    agg = df.groupBy("fund_code").agg(F.max("day").alias("as_of"),
-                                      F.count(F.lit(1)).cast("int").alias("n_returns"),
-                                      F.avg("r").alias("mu"), F.stddev_samp("r").alias("sd"))
+    df = df.withColumn("w", F.pow(F.lit(0.5), (F.row_number().over(last) - 1) / half_life))
+    wr, total = F.col("w") * F.col("r"), F.sum("w")
+    mean = F.sum(wr) / total
+    spread = F.greatest(F.sum(wr * F.col("r")) / total - mean * mean, F.lit(0.0))
+    unbiased = 1 - F.sum(F.col("w") * F.col("w")) / (total * total)
+    agg = df.groupBy("fund_code").agg(
+        F.max("day").alias("as_of"), F.count(F.lit(1)).cast("int").alias("n_returns"), mean.alias("mu"),
+        F.when(F.count(F.lit(1)) > 1, F.sqrt(F.try_divide(spread, unbiased))).alias("sd"))
     h = float(horizon)
     return agg.select(
         "fund_code", "as_of", "n_returns",
@@ -181,7 +187,8 @@ def return_forecast_job(spark: SparkSession, base: str) -> DataFrame:
 def policy_constrained_weights(spark: SparkSession, base: str) -> DataFrame:
     """Per investor, the weights closest (least squares) to current holdings
     that keep every current limit: fund bounds and style, size, currency and
-    sector exposure bands. Each investor's book and limits meet in one
+    sector exposure bands. ``status`` tells books that can't keep their limits
+    from those without a result yet. Each investor's book and limits meet in one
     co-grouped task."""
     held = P.weights_from(spark, base).filter(F.col("weight").isNotNull())
     master = FS.fund_master_from(spark, base)
@@ -198,6 +205,7 @@ def policy_constrained_weights(spark: SparkSession, base: str) -> DataFrame:
     limits = P.limits_in_force(read_table(spark, base, "policy_limits")).select(
         "investor_id", "dimension", "dim_value", "min_weight", "max_weight")
     register_pickle_by_value(constrained)
+    register_pickle_by_value(minvar)
     return (book.groupBy("investor_id").cogroup(limits.groupBy("investor_id"))
             .applyInPandas(constrained.solve_investor, constrained.OUTPUT_SCHEMA))
 

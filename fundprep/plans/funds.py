@@ -355,27 +355,26 @@ def style_size_summary_job(spark: SparkSession, base: str) -> DataFrame:
                  F.count_if(F.col("_assets").isNull()).alias("n_missing_assets")))
 
 
-def fund_sheet_checks(df: DataFrame, style_keys: list[str | None]) -> DataFrame:
-    """Add ``reason`` (first failing check) and ``n_failed`` to each row."""
-    code_bad = fund_code().isNull()
+def fund_sheet_checks(df: DataFrame, styles: DataFrame) -> DataFrame:
+    """Add ``reason`` (first failing check) and ``n_failed`` to each row.
+    ``styles`` holds the known styles in ``from_value``; a NULL style is known
+    if it has an entry."""
+    known = styles.select(F.col("from_value").alias("_style")).distinct().withColumn("_known", F.lit(True))
+    df = df.join(known, F.col("_c6").eqNullSafe(F.col("_style")), "left")
+    digits = F.translate("_c0", "'", "").rlike(r"\A[0-9]+\z")
+    code_bad = ~F.coalesce(digits, F.lit(False))
     date_bad = iso_date("_c3").isNull()
-    non_null_keys = [k for k in style_keys if k is not None]
-    known = F.col("_c6").isin(non_null_keys) if non_null_keys else F.lit(False)
-    style_ok = F.when(F.col("_c6").isNull(), F.lit(None in style_keys)).otherwise(known)
-    style_bad = ~style_ok
+    style_bad = F.col("_known").isNull()
     reason = (F.when(code_bad, F.lit("code")).when(date_bad, F.lit("date"))
               .when(style_bad, F.lit("style")))
     n_failed = code_bad.cast("int") + date_bad.cast("int") + style_bad.cast("int")
-    return df.withColumn("reason", reason).withColumn("n_failed", n_failed)
+    return df.withColumns({"reason": reason, "n_failed": n_failed}).drop("_style", "_known")
 
 
 def fund_sheet_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
     """Rows failing a check go to quarantine with the first failing check;
     passing rows go to the clean table. Returns the quarantine table."""
-    mapping = mapping_from_table(code_maps(spark, base), "style", limit=100_000)
-    if mapping is None:
-        raise ValueError("style dictionary exceeds 100000 entries")
-    checked = fund_sheet_checks(sheets(spark, base), list(mapping.keys()))
+    checked = fund_sheet_checks(sheets(spark, base), code_maps(spark, base).filter("map_name = 'style'"))
     root = fresh_dir(spark, "fund_sheet_quarantine")
     checked.filter(F.col("reason").isNull()).drop("reason", "n_failed") \
         .write.parquet(f"{root}/clean")

@@ -20,7 +20,6 @@ from pyspark.cloudpickle import register_pickle_by_value
 
 from fundprep.operators import minvar
 from fundprep.operators.asof import asof_join
-from fundprep.operators.lookup import checked_broadcast
 from fundprep.plans import funds as FS
 from fundprep.plans import quotes as Q
 from fundprep.sources.tables import read_table
@@ -111,15 +110,15 @@ def exposures(held: DataFrame, master: DataFrame, sectors: DataFrame) -> DataFra
     and sector), so they are broadcast after a size check.
     """
     held = held.filter(F.col("weight").isNotNull()).select("investor_id", "fund_code", "weight")
-    attrs = checked_broadcast(master.select(F.col("code").alias("fund_code"),
-                                            "style", "size", "currency"))
+    attrs = master.select(F.col("code").alias("fund_code"),
+                          "style", "size", "currency")
     by_attr = held.join(attrs, "fund_code", "left").selectExpr(
         "investor_id", "weight",
         "stack(4, 'style', style, 'size', size, 'currency', currency, "
         "'fund', cast(fund_code as string)) as (dimension, dim_value)")
     by_attr = by_attr.filter(F.col("dim_value").isNotNull())
-    sec = checked_broadcast(sectors.select(F.col("code").alias("fund_code"), "sector",
-                                           "weight_pct"))
+    sec = sectors.select(F.col("code").alias("fund_code"), "sector",
+                         "weight_pct")
     by_sector = held.join(sec, "fund_code").select(
         "investor_id", F.lit("sector").alias("dimension"), F.col("sector").alias("dim_value"),
         (F.col("weight") * F.col("weight_pct").cast("double") / 100.0).alias("weight"))
@@ -224,7 +223,7 @@ def fee_screening(held: DataFrame, instruments: DataFrame) -> DataFrame:
             .withColumn("_rn", F.row_number().over(pick)).filter(F.col("_rn") == 1)
             .select(F.col("code").alias("fund_code"), F.col("ter").cast("double").alias("ter"),
                     "entry_fee"))
-    df = held.filter(F.col("weight").isNotNull()).join(checked_broadcast(fees), "fund_code",
+    df = held.filter(F.col("weight").isNotNull()).join(fees, "fund_code",
                                                        "left")
     known = F.col("ter").isNotNull()
     return df.groupBy("investor_id").agg(
@@ -305,7 +304,7 @@ def fund_beta(returns: DataFrame, market_fund: int = MARKET_FUND,
     broadcast after a size check."""
     market = returns.filter(F.col("fund_code") == market_fund).select(
         "day", F.col("ret").alias("_m"), F.lit(True).alias("_day"))
-    df = returns.join(checked_broadcast(market), "day", "left")
+    df = returns.join(market, "day", "left")
     agg = df.groupBy("fund_code").agg(
         F.count("_day").cast("int").alias("n_common"),
         F.covar_samp("ret", "_m").alias("_cov"),

@@ -7,6 +7,7 @@ because ``binaryFile`` skips empty files, which the audit must still report.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -132,6 +133,7 @@ def gated_ingest(spark: SparkSession, root: str, width: int,
         empty = spark.createDataFrame([], raw_schema(width)).select(
             F.lit(None).cast("string").alias("file_path"), "*")
         return audit, empty
-    loaded = read_csv_raw(spark, accepted, width)
-    rel = F.substring_index(F.col("file_path"), prefix, -1)
+    loaded = read_csv_raw(spark, [re.sub(r"([\\\[\]{}*?])", r"\\\1", uri) for uri in accepted], width)
+    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    rel = F.substring_index(path, prefix, -1)
     return audit, loaded.withColumn("file_path", rel)
