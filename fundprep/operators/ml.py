@@ -17,32 +17,49 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fundprep.functions import numbers as N
-from fundprep.functions.recode import recode
+from fundprep.functions.recode import recode, recode_join
 from fundprep.functions.text import title_fold
 from fundprep.operators.infer import measure_shape
 
 
+def with_accessors(stage: type) -> type:
+    """Gives a stage ``getX`` and ``setX`` for every parameter without them."""
+
+    def accessors(name: str) -> dict:
+        title = name[0].upper() + name[1:]
+        return {f"get{title}": lambda self: self.getOrDefault(name),
+                f"set{title}": lambda self, value: self._set(**{name: value})}
+
+    for name in [n for n in dir(stage) if isinstance(getattr(stage, n), Param)]:
+        for method, function in accessors(name).items():
+            if not hasattr(stage, method):
+                setattr(stage, method, function)
+    return stage
+
+
+@with_accessors
 class ValueMapper(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
                   DefaultParamsWritable):
-    """Recode whole values through a dictionary (JSON list of pairs, so a
-    NULL key can be stored)."""
+    """Recode whole values through a dictionary: a short one held by the stage
+    (JSON list of pairs, so a NULL key can be stored), or a table of any size."""
 
     mapping = Param(Params._dummy(), "mapping", "JSON list of [from, to] pairs",
                     typeConverter=TypeConverters.toString)
+    dictionary = Param(Params._dummy(), "dictionary", "Parquet folder of (from_value, to_value), instead of mapping",
+                       typeConverter=TypeConverters.toString)
     onMissing = Param(Params._dummy(), "onMissing", "error, null or keep",
                       typeConverter=TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, *, inputCol=None, outputCol=None, mapping=None, onMissing="error"):
+    def __init__(self, *, inputCol=None, outputCol=None, mapping=None, dictionary=None, onMissing="error"):
         super().__init__()
         self._setDefault(onMissing="error")
         self.setParams(**self._input_kwargs)
 
     @keyword_only
-    def setParams(self, *, inputCol=None, outputCol=None, mapping=None, onMissing="error"):
+    def setParams(self, *, inputCol=None, outputCol=None, mapping=None, dictionary=None, onMissing="error"):
         return self._set(**self._input_kwargs)
 
     @staticmethod
@@ -50,11 +67,16 @@ class ValueMapper(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
         return json.dumps(sorted(mapping.items(), key=lambda kv: (kv[0] is None, kv[0] or "")))
 
     def _transform(self, df: DataFrame) -> DataFrame:
+        if self.isDefined(self.dictionary):
+            return recode_join(df, self.getInputCol(), self.getOutputCol(),
+                               df.sparkSession.read.parquet(self.getOrDefault(self.dictionary)),
+                               self.getOrDefault(self.onMissing))
         pairs = dict((k, v) for k, v in json.loads(self.getOrDefault(self.mapping)))
         return df.withColumn(self.getOutputCol(),
                              recode(self.getInputCol(), pairs, self.getOrDefault(self.onMissing)))
 
 
+@with_accessors
 class TitleFolder(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
                   DefaultParamsWritable):
     capLength = Param(Params._dummy(), "capLength", "longest word left as it is",
@@ -86,6 +108,7 @@ class _DecimalParams(HasInputCol, HasOutputCol):
     scale = Param(Params._dummy(), "scale", "decimal scale", typeConverter=TypeConverters.toInt)
 
 
+@with_accessors
 class DecimalParserModel(Model, _DecimalParams, DefaultParamsReadable, DefaultParamsWritable):
     """Parses text into the fitted ``decimal(precision, scale)``."""
 
@@ -105,6 +128,7 @@ class DecimalParserModel(Model, _DecimalParams, DefaultParamsReadable, DefaultPa
             self.getOrDefault(self.groupChars), self.getOrDefault(self.decimalMark)))
 
 
+@with_accessors
 class DecimalParser(Estimator, _DecimalParams, DefaultParamsReadable, DefaultParamsWritable):
     """Measures the narrowest decimal type of a text column when fitted; a
     given precision or scale is kept, the other is measured."""
@@ -114,7 +138,12 @@ class DecimalParser(Estimator, _DecimalParams, DefaultParamsReadable, DefaultPar
                  precision=None, scale=None):
         super().__init__()
         self._setDefault(groupChars="", decimalMark=".")
-        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
+        self.setParams(**self._input_kwargs)
+
+    @keyword_only
+    def setParams(self, *, inputCol=None, outputCol=None, groupChars="", decimalMark=".",
+                  precision=None, scale=None):
+        return self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> DecimalParserModel:
         given_p = self.getOrDefault(self.precision) if self.isDefined(self.precision) else None
@@ -133,6 +162,3 @@ class DecimalParser(Estimator, _DecimalParams, DefaultParamsReadable, DefaultPar
                                   groupChars=self.getOrDefault(self.groupChars),
                                   decimalMark=self.getOrDefault(self.decimalMark),
                                   precision=p, scale=s)
-
-
-__all__ = ["ValueMapper", "TitleFolder", "DecimalParser", "DecimalParserModel", "F"]

@@ -24,6 +24,8 @@ from types import MappingProxyType
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from fundprep.operators.tables import next_version, read_current, write_table
+
 
 @dataclass(frozen=True)
 class Step:
@@ -131,31 +133,20 @@ def run_with_snapshots(df: DataFrame, recipes: Sequence[Recipe], snapshot_after:
     """Like ``run_recipes``, storing the table after the named steps.
 
     ``snapshot_after`` maps a step name to a folder. After that step the table
-    is written there and the run continues from the stored copy, so a failed
-    run can resume from the last snapshot and the lineage stays short.
+    is written there and the run continues from the stored copy, which keeps the
+    lineage short. A run that finds snapshots in these folders is taken for the
+    repeat of a failed one: it begins after the last step that has one.
     """
     steps = staged_steps(recipes)
     if not steps:
         raise ValueError("a recipe run needs at least one step")
-    settings = merge_settings(overrides)
-    for step in steps:
-        df = step(df, settings)
-        path = snapshot_after.get(step.name)
-        if path:
-            df.write.mode("errorifexists").parquet(path)
-            df = df.sparkSession.read.parquet(path)
-    return df
-
-
-def resume_from(snapshot: DataFrame, recipes: Sequence[Recipe], after_step: str,
-                overrides: Sequence[Mapping[str, object]] = ()) -> DataFrame:
-    """Continue a run from the snapshot stored after ``after_step``."""
-    steps = staged_steps(recipes)
-    names = [s.name for s in steps]
-    if after_step not in names:
-        raise ValueError(f"no step named {after_step!r}")
-    settings = merge_settings(overrides)
-    df = snapshot
-    for step in steps[names.index(after_step) + 1:]:
+    spark, settings, done = df.sparkSession, merge_settings(overrides), 0
+    for i, step in enumerate(steps, start=1):
+        stored = read_current(spark, snapshot_after[step.name]) if step.name in snapshot_after else None
+        if stored is not None:
+            df, done = stored, i
+    for step in steps[done:]:
         df = step(df, settings)
+        if step.name in snapshot_after:
+            df = write_table(df, next_version(spark, snapshot_after[step.name]))
     return df

@@ -4,7 +4,8 @@ table.
 The written tables are plain Parquet folders. An upsert never rewrites the
 folder it reads: it merges the current version with the new rows and writes
 the next version beside it, so a failed run leaves the last good version in
-place and a rerun with the same input writes the same rows again.
+place and a rerun with the same input writes the same rows again. Large tables
+are kept by month: a version then holds only the months that it changed.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 VERSION_PREFIX = "v="
+MONTH = "month"
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -63,13 +65,46 @@ def upsert_versioned(spark: SparkSession, rows: DataFrame, table_dir: str,
     greatest by ``order`` wins, so a late row replaces the stored one only
     if it is later by that order. Returns the new version, read back. What a
     broken-off write left behind is neither read nor touched."""
-    found = versions(spark, table_dir)
-    current = spark.read.parquet(version_path(table_dir, found[-1])) if found else None
+    current = read_current(spark, table_dir)
     merged = rows if current is None else current.unionByName(rows.select(*current.columns))
-    merged = latest_per_key(merged, keys, order)
-    target = version_path(table_dir, max(versions(spark, table_dir, committed=False), default=0) + 1)
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    return write_table(latest_per_key(merged, keys, order), next_version(spark, table_dir))
+
+
+def next_version(spark: SparkSession, table_dir: str) -> str:
+    """The folder for a table's next version, past those whose write broke off."""
+    return version_path(table_dir, max(versions(spark, table_dir, committed=False), default=0) + 1)
+
+
+def month_folders(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """The newest complete folder of every month (as yyyyMM) of a table."""
+    newest = {}
+    for version in versions(spark, table_dir):
+        fs, path = _jvm_fs(spark, version_path(table_dir, version))
+        for status in fs.listStatus(path):
+            name, _, month = status.getPath().getName().partition("=")
+            if name == MONTH:
+                newest[int(month)] = status.getPath().toString()
+    return newest
+
+
+def read_months(spark: SparkSession, table_dir: str, schema: str, months: set[int] | None = None) -> DataFrame:
+    """A table kept by month: all of it, or the given months."""
+    folders = [folder for month, folder in month_folders(spark, table_dir).items() if months is None or month in months]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def upsert_months(spark: SparkSession, rows: DataFrame, table_dir: str, schema: str, keys: list[str],
+                  order: list[str], time: str) -> None:
+    """Like ``upsert_versioned``, for a table kept by the month of ``time``,
+    which is one of ``keys`` (rows without it share a month 0). Only months that
+    ``rows`` have are read and written. ``rows`` are read twice, so they should
+    come from files."""
+    month = F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0))
+    touched = {r[0] for r in rows.select(month).distinct().collect()}
+    merged = read_months(spark, table_dir, schema, touched)
+    merged = latest_per_key(merged.unionByName(rows.select(*merged.columns)), keys, order)
+    (merged.withColumn(MONTH, month).hint("rebalance", F.col(MONTH)).write.partitionBy(MONTH)
+     .parquet(next_version(spark, table_dir)))
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundprep.functions import numbers as N
-from fundprep.functions.recode import mapping_from_table
 from fundprep.operators import constrained, infer, minvar
 from fundprep.operators.ml import DecimalParser, ValueMapper
 from fundprep.operators.tables import write_table
@@ -41,13 +40,13 @@ RISK_COLUMNS = [f"_c{i}" for i in range(76, 117, 2)] + [f"_c{i}" for i in range(
 
 def ml_stages(spark: SparkSession, base: str, model_dir: str) -> DataFrame:
     """Fit a two-stage recipe (recode the style, measure and parse the
-    yield) on large funds, save it, reload it and apply it to every row."""
+    yield) on large funds, save it, reload it and apply it to every row. The
+    style dictionary is stored beside the model, as a table."""
     sheets = FS.sheets(spark, base)
-    mapping = mapping_from_table(FS.code_maps(spark, base), "style", limit=100_000)
-    if mapping is None:
-        raise ValueError("a stage holds up to 100000 entries; recode larger dictionaries with recode_from_table")
+    styles = FS.code_maps(spark, base).filter(F.col("map_name") == "style").select("from_value", "to_value")
+    write_table(styles, f"{model_dir}_styles")
     pipeline = Pipeline(stages=[
-        ValueMapper(inputCol="_c6", outputCol="style", mapping=ValueMapper.encode(mapping),
+        ValueMapper(inputCol="_c6", outputCol="style", dictionary=f"{model_dir}_styles",
                     onMissing="null"),
         DecimalParser(inputCol="_c38", outputCol="_yield", groupChars="", decimalMark="."),
     ])

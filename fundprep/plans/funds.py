@@ -16,8 +16,8 @@ from fundprep.functions.dates import iso_date
 from fundprep.functions.recode import mapping_from_table, recode, recode_from_table, recode_join
 from fundprep.functions.text import contains_digit, squeeze_spaces, title_fold, upper_trim
 from fundprep.operators import infer
-from fundprep.operators.recipe import Recipe, column_step, resume_from, run_recipes, \
-    run_with_metrics, run_with_snapshots
+from fundprep.operators.recipe import Recipe, column_step, run_recipes, run_with_metrics, \
+    run_with_snapshots
 from fundprep.operators.tables import write_table
 from fundprep.sources.tables import FUND_SHEET_COLUMNS, read_table
 from fundprep.workspace import fresh_dir
@@ -203,28 +203,23 @@ def step_metrics_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def step_snapshots_job(spark: SparkSession, base: str) -> DataFrame:
+    return step_snapshots(spark, base, fresh_dir(spark, "step_snapshots"))
+
+
+def step_snapshots(spark: SparkSession, base: str, run_dir: str) -> DataFrame:
     """Snapshot A after the style step, snapshot B after the code step; the
-    run continues from each stored copy."""
-    root = fresh_dir(spark, "step_snapshots")
+    run continues from each stored copy. Called again with the ``run_dir`` of a
+    failed run, it goes on from that run's last snapshot."""
     recipe = Recipe([
         _style_step(spark, base),
         column_step("code", "code", lambda: N.parse_decimal("_c0", 10, 4, "'", "."),
                     input_col="_c0"),
     ])
     df = sheets(spark, base).select("_c0", "_c6")
-    out = run_with_snapshots(df, [recipe], {"style": f"{root}/A", "code": f"{root}/B"})
+    out = run_with_snapshots(df, [recipe], {"style": f"{run_dir}/A", "code": f"{run_dir}/B"})
     return out.select("_c0", "_c6", "style", "code")
 
 
-def resume_snapshot(spark: SparkSession, snapshot_dir: str, base: str, after: str) -> DataFrame:
-    recipe = Recipe([
-        _style_step(spark, base),
-        column_step("code", "code", lambda: N.parse_decimal("_c0", 10, 4, "'", "."),
-                    input_col="_c0"),
-    ])
-    return resume_from(spark.read.parquet(snapshot_dir), [recipe], after)
-
-
 # ---------------------------------------------------------------- statistics
 
 

@@ -4,10 +4,13 @@ rest as raw positional text and parse the fund code."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundprep.functions import numbers as N
+from fundprep.operators.recipe import Recipe, run_recipes
 from fundprep.operators.tables import write_table
 from fundprep.sources import files
 from fundprep.sources.tables import FUND_SHEET_COLUMNS, FUND_SHEET_WIDTH
@@ -28,14 +31,19 @@ def csv_gated_ingest(spark: SparkSession, root: str, audit_dir: str | None = Non
     return loaded.select("file_path", F.array(*FUND_SHEET_COLUMNS).alias("fields"))
 
 
-def fund_sheet_load(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+def fund_sheet_load(spark: SparkSession, root: str, out_dir: str, recipes: Sequence[Recipe] = ()) -> DataFrame:
     """The load run: audit (written to ``out_dir/audit``), load accepted
     fund-sheet CSV as raw text, add ``_t0`` (the code as decimal(10,4) with
-    apostrophe grouping) and write the loaded table to ``out_dir/loaded``."""
+    apostrophe grouping) and write the loaded table to ``out_dir/loaded``. The
+    steps of ``recipes`` run first; columns that they add come last."""
     _, loaded = files.gated_ingest(spark, root, FUND_SHEET_WIDTH, f"{out_dir}/audit")
-    loaded = loaded.withColumn("_t0", N.parse_decimal("_c0", 10, 4, "'", "."))
+    given = loaded.columns
+    if recipes:
+        loaded = run_recipes(loaded, recipes)
+    added = [c for c in loaded.columns if c not in given]
+    loaded = loaded.withColumn("_t0", N.parse_decimal("_c0", 10, 4, "'", ".")).select(*given, "_t0", *added)
     table = write_table(loaded, f"{out_dir}/loaded")
-    return table.select("file_path", F.array(*FUND_SHEET_COLUMNS).alias("fields"), "_t0")
+    return table.select("file_path", F.array(*FUND_SHEET_COLUMNS).alias("fields"), "_t0", *added)
 
 
 def csv_raw_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from fundprep.functions import numbers as N
 from pyspark.cloudpickle import register_pickle_by_value
 
-from fundprep.operators import minvar
+from fundprep.operators import covariance, minvar
 from fundprep.operators.asof import asof_join
+from fundprep.operators.tables import write_table
 from fundprep.plans import funds as FS
 from fundprep.plans import quotes as Q
 from fundprep.sources.tables import read_table
+from fundprep.workspace import fresh_dir
 
 MARKET_FUND = 1000
 MIN_COMMON = 20
@@ -130,7 +132,8 @@ def exposures(held: DataFrame, master: DataFrame, sectors: DataFrame) -> DataFra
 
 
 def exposures_from(spark: SparkSession, base: str) -> DataFrame:
-    return exposures(weights_from(spark, base), FS.fund_master_from(spark, base),
+    held = write_table(weights_from(spark, base), fresh_dir(spark, "portfolio_weights"))
+    return exposures(held, FS.fund_master_from(spark, base),
                      FS.sector_weights_long(FS.sheets(spark, base)))
 
 
@@ -192,8 +195,8 @@ def rebalance_trades(spark: SparkSession, base: str) -> DataFrame:
     targets = (targets.withColumn("_rn", F.row_number().over(pick)).filter(F.col("_rn") == 1)
                .select("investor_id", "fund_code", "target_weight"))
     book = book_from(spark, base)
-    closes = Q.closes_from(spark, base)
-    held = weights(valuation(book, closes))
+    closes = Q.stored_closes(spark, base)
+    held = write_table(weights(valuation(book, closes)), fresh_dir(spark, "portfolio_weights"))
     totals = held.groupBy("investor_id").agg(F.max("total").alias("total"))
     latest = book.groupBy("investor_id").agg(F.max("as_of").alias("latest_as_of"))
     t = (targets.join(totals, "investor_id").join(latest, "investor_id")
@@ -320,7 +323,7 @@ def fund_beta(returns: DataFrame, market_fund: int = MARKET_FUND,
 
 
 def fund_beta_job(spark: SparkSession, base: str) -> DataFrame:
-    return fund_beta(Q.returns_from(spark, base))
+    return fund_beta(Q.stored_returns(spark, base))
 
 
 def approx_return_quantiles(returns: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -353,39 +356,36 @@ def held_pairs(book: DataFrame) -> DataFrame:
 def return_covariance(pairs: DataFrame, returns: DataFrame,
                       min_common: int = MIN_COMMON) -> DataFrame:
     """Sample covariance and correlation of daily returns for each distinct
-    fund pair over their common dates."""
+    fund pair over their common dates.
+
+    A fund's returns are one row here, with at most one entry per calendar day,
+    so the joins move a row per pair and not one per pair and day."""
     p = pairs.select("fund_a", "fund_b").distinct()
-    ra = returns.select(F.col("fund_code").alias("fund_a"), "day", F.col("ret").alias("_ra"))
-    rb = returns.select(F.col("fund_code").alias("fund_b"), "day", F.col("ret").alias("_rb"))
-    df = p.join(ra, "fund_a").join(rb, ["fund_b", "day"])
-    agg = df.groupBy("fund_a", "fund_b").agg(
-        F.count(F.lit(1)).cast("int").alias("n_common"),
-        F.covar_samp("_ra", "_rb").alias("_cov"),
-        correlation("_ra", "_rb").alias("_corr"))
-    out = p.join(agg, ["fund_a", "fund_b"], "left")
-    enough = F.coalesce(F.col("n_common"), F.lit(0)) >= min_common
-    return out.select("fund_a", "fund_b",
-                      F.coalesce("n_common", F.lit(0)).cast("int").alias("n_common"),
-                      F.when(enough, F.col("_cov")).alias("covariance"),
-                      F.when(enough, F.col("_corr")).alias("correlation"))
-
-
-def covariance_from(spark: SparkSession, base: str) -> DataFrame:
-    return return_covariance(held_pairs(book_from(spark, base)), Q.returns_from(spark, base))
+    series = returns.groupBy("fund_code").agg(
+        F.sort_array(F.collect_list(F.struct(F.unix_date("day").alias("day"), "ret"))).alias("s"))
+    side = lambda x: series.select(F.col("fund_code").alias(f"fund_{x}"), F.col("s.day").alias(f"days_{x}"),
+                                   F.col("s.ret").alias(f"returns_{x}"))
+    register_pickle_by_value(covariance)
+    out = (p.join(side("a"), "fund_a", "left").join(side("b"), "fund_b", "left")
+           .select("fund_a", "fund_b", F.pandas_udf(covariance.common_statistics, covariance.STATISTICS)(
+               "days_a", "returns_a", "days_b", "returns_b").alias("c")))
+    enough = F.col("c.n_common") >= min_common
+    return out.select("fund_a", "fund_b", "c.n_common", F.when(enough, F.col("c.covariance")).alias("covariance"),
+                      F.when(enough, F.col("c.correlation")).alias("correlation"))
 
 
 def return_covariance_job(spark: SparkSession, base: str) -> DataFrame:
-    return covariance_from(spark, base)
+    return return_covariance(held_pairs(book_from(spark, base)), Q.returns_from(spark, base))
 
 
 # ---------------------------------------------------------------- minimum variance
 
 
-def min_variance_weights(pairs: DataFrame, covariance: DataFrame) -> DataFrame:
+def min_variance_weights(pairs: DataFrame, covariances: DataFrame) -> DataFrame:
     """Per investor whose every fund pair has a covariance: the long-only
     minimum-variance weights. Each investor's covariance matrix (one row per
     fund pair of its book) is solved in its own group with numpy."""
-    df = pairs.join(covariance.select("fund_a", "fund_b", "covariance"),
+    df = pairs.join(covariances.select("fund_a", "fund_b", "covariance"),
                     ["fund_a", "fund_b"], "left")
     register_pickle_by_value(minvar)
     return df.groupBy("investor_id").applyInPandas(minvar.solve_investor, minvar.OUTPUT_SCHEMA)

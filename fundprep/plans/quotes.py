@@ -19,15 +19,16 @@ from fundprep.functions import numbers as N
 from fundprep.functions.dates import parse_local_timestamp
 from fundprep.functions.recode import recode_join
 from fundprep.operators.feeds import FeedFormats
-from fundprep.operators.tables import latest_per_key, upsert_versioned
-from fundprep.sources.tables import read_table
+from fundprep.operators.tables import latest_per_key, read_months, upsert_months, write_table
+from fundprep.sources.tables import SCHEMAS, read_table
 from fundprep.workspace import fresh_dir
 
 PRICE_PRECISION, PRICE_SCALE = 18, 4
 QUOTE_KEY = ["fund_code", "feed_id", "quote_ts"]
 QUOTE_ORDER = ["received_at", "quote_id"]
-QUOTE_COLUMNS = ["fund_code", "feed_id", "quote_ts", "price", "volume", "currency",
-                 "received_at", "quote_id"]
+QUOTE_SCHEMA = (f"fund_code bigint, feed_id int, quote_ts timestamp_ntz, price decimal({PRICE_PRECISION},{PRICE_SCALE}), "
+                "volume bigint, currency string, received_at timestamp_ntz, quote_id bigint")
+REFUSED_SCHEMA = f"{SCHEMAS['fund_quotes']}, failed_field string"
 
 
 def load_formats(spark: SparkSession, base: str) -> FeedFormats:
@@ -165,6 +166,16 @@ def returns_from(spark: SparkSession, base: str) -> DataFrame:
     return daily_returns(closes_from(spark, base))
 
 
+def stored_closes(spark: SparkSession, base: str) -> DataFrame:
+    """The daily closes, written once for jobs that read them several times."""
+    return write_table(closes_from(spark, base), fresh_dir(spark, "daily_closes"))
+
+
+def stored_returns(spark: SparkSession, base: str) -> DataFrame:
+    """The daily returns, written once for jobs that read them several times."""
+    return write_table(returns_from(spark, base), fresh_dir(spark, "daily_returns"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -179,11 +190,24 @@ def quote_feed_load_job(spark: SparkSession, base: str) -> DataFrame:
 
 def load_quote_feed(spark: SparkSession, raw: DataFrame, formats: FeedFormats,
                     table_dir: str) -> DataFrame:
-    parsed = parse_quotes(raw, formats)
+    """Add raw quotes to the quote table and its quarantine under
+    ``table_dir``. They are parsed once, into a copy that fills both."""
+    parsed = write_table(parse_quotes(raw, formats), fresh_dir(spark, "parsed_quotes"))
     refused = quarantined_quotes(parsed)
-    upsert_versioned(spark, refused, f"{table_dir}/_quarantine", refused.columns, ["received_at"])
-    return upsert_versioned(spark, typed_quotes(parsed), f"{table_dir}/quotes",
-                            QUOTE_KEY, QUOTE_ORDER).select(*QUOTE_COLUMNS)
+    upsert_months(spark, refused, f"{table_dir}/_quarantine", REFUSED_SCHEMA, refused.columns, ["received_at"],
+                  "received_at")
+    upsert_months(spark, typed_quotes(parsed), f"{table_dir}/quotes", QUOTE_SCHEMA, QUOTE_KEY, QUOTE_ORDER, "quote_ts")
+    return stored_quotes(spark, table_dir)
+
+
+def stored_quotes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The quote table under ``table_dir``."""
+    return read_months(spark, f"{table_dir}/quotes", QUOTE_SCHEMA)
+
+
+def refused_quotes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The quarantine of the quote table under ``table_dir``."""
+    return read_months(spark, f"{table_dir}/_quarantine", REFUSED_SCHEMA)
 
 
 def consolidated_prices_job(spark: SparkSession, base: str) -> DataFrame:

@@ -55,29 +55,23 @@ def start(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint:
 # ---------------------------------------------------------------- quote table
 
 
-def quote_table_sink(formats: FeedFormats, table_dir: str, quarantine_dir: str):
-    """Parse each batch, quarantine unparseable rows and upsert the rest into
-    the quote table by fund, feed and time."""
+def quote_table_sink(formats: FeedFormats, table_dir: str):
+    """Add each batch to the quote table, as the batch load does: what can't be
+    parsed goes to the quarantine, and a replayed batch changes nothing."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = Q.parse_quotes(batch, formats)
-        # a replayed batch overwrites its own quarantine slice
-        Q.quarantined_quotes(parsed).write.mode("overwrite").parquet(
-            f"{quarantine_dir}/batch={batch_id}")
-        rows = latest_per_key(Q.typed_quotes(parsed), Q.QUOTE_KEY, Q.QUOTE_ORDER)
-        upsert_versioned(batch.sparkSession, rows, table_dir, Q.QUOTE_KEY, Q.QUOTE_ORDER)
+        Q.load_quote_feed(batch.sparkSession, batch, formats, table_dir)
 
     return write
 
 
 def start_quote_load(spark: SparkSession, source: str, formats: FeedFormats, table_dir: str,
                      checkpoint: str, max_files: int | None = None) -> StreamingQuery:
-    sink = quote_table_sink(formats, f"{table_dir}/quotes", f"{table_dir}/_quarantine")
-    return start(read_quote_stream(spark, source, max_files), sink, checkpoint)
+    return start(read_quote_stream(spark, source, max_files), quote_table_sink(formats, table_dir), checkpoint)
 
 
 def quote_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_current(spark, f"{table_dir}/quotes").select(*Q.QUOTE_COLUMNS)
+    return Q.stored_quotes(spark, table_dir)
 
 
 # ---------------------------------------------------------------- latest prices

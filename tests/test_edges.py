@@ -3,8 +3,11 @@
 import datetime
 import math
 
-from fundprep.operators import infer
-from fundprep.plans import analytics, documents, funds
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.sql import functions as F
+
+from fundprep.operators import infer, ml, recipe
+from fundprep.plans import analytics, documents, funds, landing
 from fundprep.sources import files
 
 
@@ -54,3 +57,26 @@ def test_forecast_uses_the_whole_history(spark):
     got = {r["fund_code"]: r for r in got.collect()}
     assert got[1]["n_returns"] == 199 and abs(got[1]["forecast_return"] - math.expm1(0.2)) < 1e-9
     assert got[2]["low_1sd"] is None and 3 not in got
+
+
+def test_steps_run_before_the_load_is_written(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("1'234.5,name\n,other\n")
+    steps = [recipe.Recipe([recipe.column_step("upper", "upper", lambda: F.upper("_c1")),
+                            recipe.column_step("fill", "_c0", lambda: F.coalesce("_c0", F.lit("7")))])]
+    got = landing.fund_sheet_load(spark, str(tmp_path / "in"), str(tmp_path / "out"), steps).collect()
+    assert {(r["fields"][0], float(r["_t0"]), r["upper"]) for r in got} == {("1'234.5", 1234.5, "NAME"), ("7", 7.0, "OTHER")}
+
+
+def test_stages_with_a_stored_dictionary(spark, tmp_path):
+    words = spark.createDataFrame([("a", "x"), (None, "none"), ("gone", None)], "from_value string, to_value string")
+    words.write.parquet(str(tmp_path / "words"))
+    rows = spark.createDataFrame([("a", "1.25"), (None, "10"), ("b", None), ("gone", "?")], "key string, number string")
+    mapper = ml.ValueMapper(inputCol="key", dictionary=str(tmp_path / "words")).setOutputCol("value").setOnMissing("keep")
+    parser = ml.DecimalParser(inputCol="number", outputCol="parsed").setScale(1)
+    assert (mapper.getOnMissing(), parser.getScale(), parser.getDecimalMark()) == ("keep", 1, ".")
+    Pipeline(stages=[mapper, parser]).fit(rows).write().save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    got = {r["key"]: (r["value"], r["parsed"] and float(r["parsed"])) for r in loaded.transform(rows).collect()}
+    assert got == {"a": ("x", 1.3), None: ("none", 10.0), "b": ("b", None), "gone": (None, None)}
+    assert loaded.stages[1].getPrecision() == 3
