@@ -1,18 +1,24 @@
-"""Removing repeated passages by content-defined chunks of lines.
+"""Removing repeated passages of lines.
 
-A rolling hash over each line and the next decides where a chunk begins, so
-boundaries depend on the lines around them only, and an insertion further up
-doesn't shift them. A line as long as a passage is a chunk of its own. Chunks
-of several lines, and those long lines, are compared across all documents: of
-those that are equal byte by byte, the first (by doc_id, then place) stays and
-the others are cut out. Shorter chunks, such as a common closing line, stay.
+Every passage of over 50 words that two places share line by line is found,
+whatever surrounds it: from each line on, and back from each line, the shortest
+run of lines with more than 50 words is compared across all documents. A shared
+passage is made up of such runs, so together they cover it to its last line.
 
-A chunk that many documents share is counted before it is shuffled, so it
-crosses the network once for each task that reads it.
+Shorter repeats are found by content-defined chunks. A rolling hash over each
+line and the next decides where a chunk begins, so boundaries depend on the
+lines around them only. A line of 25 words or more is a chunk of its own, and
+other chunks count if they have several lines and 12 words. Shorter ones, such
+as a common closing line, stay.
+
+Of equal runs or chunks the first (by doc_id, then place) stays and the others
+are cut out. Lines are equal if their 128-bit digests are; blank lines between
+them don't matter. Only digests and places are shuffled for this, not text.
 
 Odd input: NULL, empty and blank texts stay as they are, and so do rows without
-a doc_id. Rows that repeat a doc_id and text are one document. A document of
-which nothing is left has an empty text. All columns are kept; n_chars, where
+a doc_id. Rows that repeat a doc_id and text are one document. In a text that
+repeats a line over and over, the first run of over 50 words stays. A document
+of which nothing is left has an empty text. All columns are kept; n_chars, where
 there is one, is set to the new length. An empty table gives an empty result.
 """
 
@@ -24,94 +30,128 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegerType, StringType, StructType
 
-from fundprep.llm.hashing import LINE_END, ODD, SPACES, mixed, small_batches, text_bytes, word_hashes
+from fundprep.llm.hashing import LINE_END, ODD, SPACES, Powers, mixed, small_batches, text_bytes, word_hashes
 from fundprep.llm.tables import corpus_table
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[list(SPACES)] = True
 
 
-def chunk_places(texts: pa.Array, mean_lines: int, long_words: int, least_words: int
-                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text number, first byte and end (in all texts' bytes) of every chunk
-    that counts as a passage."""
+def long_runs(words: np.ndarray, text: np.ndarray, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First line and end of the shortest runs with more than ``passage_words``
+    words from each line on, and back from each line, within its text."""
+    before = np.concatenate(([0], np.cumsum(words)))
+    lines = np.arange(len(words))
+    ends = np.searchsorted(before, before[:-1] + passage_words + 1)
+    begins = np.searchsorted(before, before[1:] - passage_words - 1, "right") - 1
+    first, end = np.concatenate((lines, begins)), np.concatenate((ends, lines + 1))
+    inside = (first >= 0) & (end <= len(words))
+    first, end = first[inside], end[inside]
+    inside = text[first] == text[end - 1]
+    return first[inside], end[inside]
+
+
+def chunks_of_lines(lines: np.ndarray, words: np.ndarray, last: np.ndarray, mean_lines: int, long_words: int,
+                    least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First line and end of the content-defined chunks that count."""
+    following = np.where(last, np.uint64(0), np.append(lines[1:], np.uint64(0)))
+    is_long = words >= long_words
+    new = mixed(lines + following * ODD) % np.uint64(mean_lines) == 0
+    new |= is_long | np.append(True, last[:-1] | is_long[:-1])
+    first = np.flatnonzero(new)
+    end = np.append(first[1:], len(lines))
+    counts = is_long[first] | (end - first > 1) & (np.add.reduceat(words, first) >= least_words)
+    return first[counts], end[counts]
+
+
+def passage_places(texts: pa.Array, mean_lines: int, long_words: int, least_words: int, passage_words: int
+                   ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The text number, first byte and end (in all texts' bytes) of everything
+    that is compared, and its digest as two numbers."""
     data, offsets = text_bytes(texts)
     lines, first, starts = word_hashes(texts, LINE_END, fold=False)
     if not len(lines):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((2, 0), np.int64)
     text = np.repeat(np.arange(len(texts)), np.diff(starts))
     last = np.append(text[1:] != text[:-1], True)
     begins = ~IS_SPACE[data]
     begins[1:] &= IS_SPACE[data[:-1]]
     begins[first] = ~IS_SPACE[data[first]]
     words = np.add.reduceat(begins.astype(np.int64), first)
-
-    following = np.where(last, np.uint64(0), np.append(lines[1:], np.uint64(0)))
-    is_long = words >= long_words
-    new = mixed(lines + following * ODD) % np.uint64(mean_lines) == 0
-    new |= is_long | np.append(True, last[:-1] | is_long[:-1])
-    chunks = np.flatnonzero(new)
-    n_lines = np.diff(np.append(chunks, len(lines)))
-    n_words = np.add.reduceat(words, chunks)
     ends = np.append(first[1:], len(data))
     ends[last] = offsets[1:][text[last]]
-    counts = is_long[chunks] | (n_lines > 1) & (n_words >= least_words)
-    return text[chunks][counts], first[chunks][counts], ends[chunks + n_lines - 1][counts]
+
+    places = zip(long_runs(words, text, passage_words),
+                 chunks_of_lines(lines, words, last, mean_lines, long_words, least_words))
+    a, b = (np.concatenate(x) for x in places)
+    a, b = np.divmod(np.unique(a * (len(lines) + 1) + b), len(lines) + 1)
+
+    raw = data.tobytes()
+    digests = np.frombuffer(b"".join([hashlib.blake2b(raw[i:j].rstrip(b"\n"), digest_size=16).digest()
+                                      for i, j in zip(first.tolist(), ends.tolist())]), np.uint64).reshape(-1, 2).T
+    Powers.reach(len(lines) + 1)
+    sums = np.zeros((2, len(lines) + 1), np.uint64)
+    np.cumsum(digests * Powers.up[:len(lines)], axis=1, out=sums[:, 1:])
+    digest = mixed((sums[:, b] - sums[:, a]) * Powers.down[a] + (b - a).astype(np.uint64))
+    return text[a], first[a], ends[b - 1], digest.view(np.int64)
 
 
-def line_chunks(docs: DataFrame, mean_lines: int, long_words: int, least_words: int) -> DataFrame:
-    """(doc_id, first, end, digest, passage): every chunk, by bytes of its text."""
+def passages(docs: DataFrame, mean_lines: int, long_words: int, least_words: int, passage_words: int) -> DataFrame:
+    """(doc_id, first, end, high, low): every run and chunk that is compared,
+    by bytes of its text, with its digest."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            data, offsets = text_bytes(batch["text"])
-            text, first, end = chunk_places(batch["text"], mean_lines, long_words, least_words)
-            passages = [data[a:b].tobytes().rstrip(b"\n") for a, b in zip(first, end)]
+            _, offsets = text_bytes(batch["text"])
+            text, first, end, (high, low) = passage_places(batch["text"], mean_lines, long_words, least_words, passage_words)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(text)), pa.array(first - offsets[text]), pa.array(end - offsets[text]),
-                 pa.array([hashlib.blake2b(p, digest_size=16).digest() for p in passages], pa.binary()),
-                 pa.array(passages, pa.binary())], ["doc_id", "first", "end", "digest", "passage"])
+                [batch["doc_id"].take(pa.array(text)), pa.array((first - offsets[text]).astype(np.int32)),
+                 pa.array((end - offsets[text]).astype(np.int32)), pa.array(high), pa.array(low)],
+                ["doc_id", "first", "end", "high", "low"])
 
     return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
-        run, "doc_id long, first long, end long, digest binary, passage binary")
+        run, "doc_id long, first int, end int, high long, low long")
 
 
-@F.pandas_udf(StringType())
-def without(text: pd.Series, cuts: pd.Series) -> pd.Series:
-    """The texts without the given ranges of bytes."""
+@F.pandas_udf(StructType().add("text", StringType()).add("passages", IntegerType()))
+def without(text: pd.Series, cuts: pd.Series) -> pd.DataFrame:
+    """The texts without the given ranges of bytes, which may overlap, and how
+    many separate passages these were."""
 
-    def cut(text: str | None, ranges: np.ndarray | None) -> str | None:
+    def cut(text: str | None, ranges: np.ndarray | None) -> tuple[str | None, int]:
         if text is None or ranges is None or not len(ranges):
-            return text
-        data, at, left = text.encode(), 0, []
-        for first, end in sorted({(r["first"], r["end"]) for r in ranges}):
-            left.append(data[at:first])
-            at = end
+            return text, 0
+        data, at, left, n = text.encode(), -1, [], 0
+        for first, end in sorted((r["first"], r["end"]) for r in ranges):
+            if first > at:
+                left.append(data[max(at, 0):first])
+                n += 1
+            at = max(at, end)
         rest = b"".join([*left, data[at:]])
-        return (rest.rstrip(b"\n") if at >= len(data) else rest).decode()
+        return (rest.rstrip(b"\n") if at >= len(data) else rest).decode(), n
 
-    return pd.Series([cut(t, c) for t, c in zip(text, cuts)], dtype=object)
+    return pd.DataFrame([cut(t, c) for t, c in zip(text, cuts)], columns=["text", "passages"])
 
 
-def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 3, long_words: int = 25, least_words: int = 12) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 3, long_words: int = 25, least_words: int = 12,
+                           passage_words: int = 50) -> DataFrame:
     """``docs`` (doc_id, text, ...) without passages that an earlier document,
     or an earlier place, has; ``chunks_removed`` tells how many were cut."""
-    chunks = line_chunks(docs, mean_lines, long_words, least_words)
-    place = F.struct("doc_id", "first")
-    repeated = (chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("kept"),
-                                             F.min("passage").alias("a"), F.max("passage").alias("b"))
-                .where("n > 1 AND a = b").select("digest", "kept"))
-    cuts = (chunks.select("doc_id", "first", "end", "digest").join(repeated, "digest").where(place != F.col("kept"))
+    equal = Window.partitionBy("high", "low").orderBy("doc_id", "first")
+    found = (passages(docs, mean_lines, long_words, least_words, passage_words)
+             .withColumn("kept", F.first(F.struct("doc_id", "first", "end")).over(equal)))
+    # What overlaps the copy that stays is no repeat of it.
+    cuts = (found.where("doc_id <> kept.doc_id OR first >= kept.end")
             .groupBy("doc_id").agg(F.collect_set(F.struct("first", "end")).alias("cuts")))
-    cut = docs.join(cuts, "doc_id", "left").withColumn("text", without("text", "cuts"))
+    cut = docs.join(cuts, "doc_id", "left").withColumn("cuts", without("text", "cuts")).withColumn("text", F.col("cuts.text"))
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("cuts").isNull(), F.col("n_chars"))
+        cut = cut.withColumn("n_chars", F.when(F.col("cuts.passages") == 0, F.col("n_chars"))
                              .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns, F.when(F.col("cuts").isNull(), 0).otherwise(F.size("cuts")).alias("chunks_removed"))
+    return cut.select(*docs.columns, F.col("cuts.passages").alias("chunks_removed"))
 
 
 def line_dedup_job(spark: SparkSession, base: str) -> DataFrame:

@@ -90,6 +90,29 @@ def test_repeated_chunks_are_cut_and_others_stay(spark):
         assert got[i]["text"] == texts[i] and got[i]["chunks_removed"] == 0
 
 
+def test_passages_of_short_lines_are_cut_whole_in_any_surroundings(spark):
+    r = random.Random(3)
+    short = lambda: " ".join(f"v{r.randrange(10**6)}" for _ in range(r.randrange(5, 25)))
+    texts, own = [], []
+    for _ in range(150):
+        passage = [short()]
+        while sum(len(line.split()) for line in passage) <= 50:
+            passage.append(short())
+        for _ in range(2):
+            before, after = [short() for _ in range(3)], [short() for _ in range(3)]
+            texts.append("\n".join([*before, *passage, *after]))
+            own.append("\n".join([*before, *after]))
+    got = {r["doc_id"]: r for r in line_chunks.remove_repeated_chunks(docs(spark, texts)).collect()}
+    for i in range(len(texts)):
+        assert (got[i]["text"], got[i]["chunks_removed"]) == ((own[i], 1) if i % 2 else (texts[i], 0))
+
+
+def test_first_of_overlapping_repeats_stays(spark):
+    line = "one line of six words here"
+    got = line_chunks.remove_repeated_chunks(docs(spark, ["\n".join([line] * 40)]), mean_lines=10**9).first()
+    assert got["text"] == "\n".join([line] * 9)
+
+
 def benchmark_hits(text, items):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", folded(t))
     mine, hit, found = words(text), set(), set()
