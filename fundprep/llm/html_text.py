@@ -6,6 +6,9 @@ Gaussian smooths the ratios over neighbouring lines, and the lines above the
 threshold form clusters: the content regions. Lines inside menus, headers,
 footers, sidebars, adverts, notices, forms and reader comments, known by
 element or by class, id or role, have a ratio of zero and are never content.
+A class, id or role only counts if it ends in a marked word, and not on an
+element around the page's longest article or most of its text, unless it names
+reader comments.
 Where the page marks articles, a region stands for its whole article, so short
 paragraphs and headings stay; elsewhere it takes in headings just above it.
 
@@ -41,40 +44,60 @@ MARKS = frozenset("""ad ads advert advertisement advertising banner breadcrumb b
     complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation
     newsletter notice popup promo promotion related share sharing sidebar social sponsor sponsored subscribe
     toolbar widget""".split())
+#: Marks that hold however much text there is, as comments can be longer than the article.
+READERS = frozenset(("comment", "comments", "disqus"))
+#: First words of names that tell what a page has, not what the element is.
+STATES = frozenset("has is no with without".split())
+#: Last words of names that only tell the form or place of what is named before.
+FORMS = frozenset("""area bar block bottom box button buttons form item items left link links list message
+    posts right section slot text top unit""".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLES = frozenset(("article", "main"))
 SPLIT_MARK = re.compile(r"[^a-z0-9]+")
 CAMEL = re.compile(r"([a-z])([A-Z])")
 
 
+def marks(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The marked words that an element's classes, id and role end in."""
+    found = set()
+    for name in (n for key, value in attrs if value and key in ("class", "id", "role") for n in value.split()):
+        words = [w for w in SPLIT_MARK.split(CAMEL.sub(r"\1-\2", name).lower()) if w]
+        while len(words) > 1 and (words[-1] in FORMS or words[-1].isdigit()):
+            words.pop()
+        if words and words[0] not in STATES and words[-1] in MARKS:
+            found.add(words[-1])
+    return found
+
+
 class Lines(HTMLParser):
     """Collects [text pieces, number of tags, is content possible, article,
-    is heading] for every line of a page."""
+    is heading, marked element] for every line of a page.
+
+    Marked elements are numbered from 1 as they begin; ``marked`` has the one
+    around each and whether it is always excluded. ``around`` has the marked
+    element around each article."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # element, is it excluded, article it lies in
+        self.open: list[tuple[str, bool, int, int]] = []  # element, is it excluded, article and marked element it lies in
         self.counts: Counter[str] = Counter()
         self.excluded = 0
         self.articles = 0
+        self.marked: list[tuple[int, bool]] = [(0, False)]
+        self.around = [0]
         self.lines: list[list] = []
         self.new_line()
 
     def new_line(self, heading: bool = False) -> None:
-        article = self.open[-1][2] if self.open else 0
-        self.lines.append([[], 0, not self.excluded, article, heading])
+        article, marked = self.open[-1][2:] if self.open else (0, 0)
+        self.lines.append([[], 0, not self.excluded, article, heading, marked])
 
-    def is_excluded(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in NEVER or tag == "header" and not (self.open and self.open[-1][2]):
-            return True
-        if tag in ("html", "body", *ARTICLES):
-            return False
-        return any(MARKS.intersection(SPLIT_MARK.split(CAMEL.sub(r"\1-\2", value).lower()))
-                   for name, value in attrs if value and name in ("class", "id", "role"))
+    def is_excluded(self, tag: str) -> bool:
+        return tag in NEVER or tag == "header" and not (self.open and self.open[-1][2])
 
     def pop_to(self, tag: str) -> None:
         while self.open:
-            name, excluded, _ = self.open.pop()
+            name, excluded, *_ = self.open.pop()
             self.counts[name] -= 1
             self.excluded -= excluded
             if name == tag:
@@ -83,13 +106,18 @@ class Lines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS and self.open and self.open[-1][0] == "p" or tag == "li" and self.open and self.open[-1][0] == "li":
             self.pop_to(self.open[-1][0])
-        excluded = self.is_excluded(tag, attrs)
-        if tag not in VOID and (tag in BLOCKS or excluded):
-            article = self.open[-1][2] if self.open else 0
-            if tag in ARTICLES:
+        excluded = self.is_excluded(tag)
+        found = set() if excluded or tag in ("html", "body", *ARTICLES) else marks(attrs)
+        if tag not in VOID and (tag in BLOCKS or excluded or found):
+            article, marked = self.open[-1][2:] if self.open else (0, 0)
+            if tag in ARTICLES and not article:
                 self.articles += 1
-                article = article or self.articles
-            self.open.append((tag, excluded, article))
+                article = self.articles
+                self.around.append(marked)
+            if found:
+                self.marked.append((marked, bool(found & READERS)))
+                marked = len(self.marked) - 1
+            self.open.append((tag, excluded, article, marked))
             self.counts[tag] += 1
             self.excluded += excluded
             self.new_line(tag in HEADINGS)
@@ -108,6 +136,31 @@ class Lines(HTMLParser):
         self.lines[-1][0].append(data)
 
 
+def left_out(parser: Lines, rows: list[tuple]) -> list[bool]:
+    """For each marked element, whether its text is excluded: not if it wraps
+    the longest article or most of the text."""
+    inside, articles = [0] * len(parser.marked), [0] * len(parser.around)
+    readers = [False] * len(parser.marked)
+    for i, (outer, always) in enumerate(parser.marked):
+        readers[i] = always or readers[outer]
+    for text, _, possible, article, _, marked in rows:
+        if possible and not readers[marked]:
+            inside[marked] += len(text)
+            articles[article] += len(text)
+    for i in range(len(inside) - 1, 0, -1):
+        inside[parser.marked[i][0]] += inside[i]
+    wraps = set()
+    if any(articles[1:]):
+        at = parser.around[max(range(1, len(articles)), key=articles.__getitem__)]
+        while at:
+            wraps.add(at)
+            at = parser.marked[at][0]
+    out = [False] * len(inside)
+    for i, (outer, _) in enumerate(parser.marked[1:], 1):
+        out[i] = out[outer] or readers[i] or i not in wraps and 2 * inside[i] <= inside[0]
+    return out
+
+
 def content_lines(lengths: np.ndarray, tags: np.ndarray, sigma: float, share: float) -> np.ndarray:
     """Which lines lie in a content region: those whose smoothed ratio is over
     ``share`` of the mean of all."""
@@ -123,9 +176,10 @@ def main_text(html: str | None, sigma: float = 1.0, share: float = 0.5) -> str:
     parser = Lines()
     parser.feed(html or "")
     parser.close()
-    rows = [(" ".join("".join(pieces).split()), n, possible, article, heading)
-            for pieces, n, possible, article, heading in parser.lines]
+    rows = [(" ".join("".join(pieces).split()), *rest) for pieces, *rest in parser.lines]
     rows = [r for r in rows if r[0]]
+    out = left_out(parser, rows)
+    rows = [(text, n, possible and not out[marked], article, heading) for text, n, possible, article, heading, marked in rows]
     if not rows:
         return ""
     lengths = np.array([len(r[0]) if r[2] else 0 for r in rows], float)

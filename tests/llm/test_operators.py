@@ -183,6 +183,15 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("name", ["elementor-widget-container", "has-sidebar", "no-sidebar", "widget", "no-comments"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_marked_wrappers_keep_the_text(name, tag):
+    text = ["A long first paragraph of the page.", "A long second paragraph of it."]
+    html = (f"<div class='{name}'><{tag}><p>{text[0]}</p><p>{text[1]}</p></{tag}><div class='sidebar-left'>more links</div>"
+            f"<div id='comments' class='comments-area'><article class='comment-body'>{'Nice words from a reader. ' * 9}</article></div></div>")
+    assert html_text.main_text(html) == "\n\n".join(text)
+
+
 def brute_components(texts, percent=75):
     sets = []
     for t in texts:
