@@ -250,6 +250,18 @@ def test_licences(spark):
     assert got.pop(0) == ["MIT"] and got.pop(1) == ["CC-BY-NC"] and not any(got.values())
 
 
+def test_licence_families_and_wordings(spark):
+    cases = {"// SPDX-License-Identifier: MIT": ["MIT"], "# SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0 OR BSD-3-Clause)": ["BSD", "GPL"],
+             "SPDX-License-Identifier: Artistic-2.0": ["Artistic-2.0"], "Released under the ISC License.": ["ISC"], "Released under the Foo License.": [],
+             "This work is licensed under CC0 1.0 Universal.": ["CC0"], "Licensed under the Eclipse Public License 2.0.": ["EPL"],
+             "This is free and unencumbered software released into the public domain.": ["Unlicense"], "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA"],
+             "This library is distributed under the GNU Lesser General Public License v2.1.": ["LGPL"],
+             "This server is licensed under the GNU Affero General Public License v3.": ["AGPL"], "Licensed under the GNU General Public License v2.": ["GPL"]}
+    texts = [*cases, *[" ".join(sentences(i, 30)) for i in range(40)]]
+    got = {r["doc_id"]: r["licences"] for r in licences.scan_licences(docs(spark, texts)).collect()}
+    assert {t: got[i] for i, t in enumerate(cases)} == cases and not any(got[i] for i in range(len(cases), len(texts)))
+
+
 @pytest.mark.parametrize("run", [
     mixing.mix_documents, line_chunks.remove_repeated_chunks, near_duplicates.similar_documents, personal_data.find_personal_data, licences.scan_licences,
     lambda d: decontamination.contaminated_words(d, d.selectExpr("doc_id item_id", "text")),
