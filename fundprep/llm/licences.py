@@ -3,8 +3,9 @@
 Every paragraph (line) gets the scores of a logistic regression on its words
 and word pairs, kept as hashed counts. The classifier learns from shortened
 copies of known notices, against ordinary paragraphs of at most
-``background_docs`` documents. Ordinary paragraphs it has not seen set the
-least confidence, below which a paragraph is of the unknown class. What remains
+``background_docs`` different documents. Then all paragraphs are scored, and
+those that aren't confirmed notices set the least confidence: 999 of 1000 have
+less. Below it a paragraph is of the unknown class. What remains
 counts for each family that its words name, if enough word pairs agree with one
 of the family's notices. SPDX lines are read by their own grammar; identifiers
 of other families are given as they are written.
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundprep.llm.hashing import LINE_END, NOT_WORD, ODD, mixed, small_batches, text_bytes, word_hashes
-from fundprep.llm.tables import corpus_table, kept
+from fundprep.llm.tables import corpus_table
 
 #: Usual names by licence family.
 NAMES = {
@@ -154,8 +155,14 @@ def scores(hashes: np.ndarray, pairs: np.ndarray, begins: np.ndarray, weights: n
     return x / x.sum(1, keepdims=True)
 
 
-def trained(background: list[str], turns: int = 150, seed: int = 5) -> tuple[np.ndarray, float]:
-    """Weights of every hash place and class, and the least confidence."""
+def log_odds(chances: np.ndarray) -> np.ndarray:
+    """How likely each paragraph is a notice of any family."""
+    unknown = np.clip(chances[:, UNKNOWN], 1e-12, 1 - 1e-12)
+    return np.log((1 - unknown) / unknown)
+
+
+def trained(background: list[str], turns: int = 150, seed: int = 5) -> np.ndarray:
+    """Weights of every hash place and class."""
     random = np.random.default_rng(seed)
     texts, labels = [], []
     for family, notices in NOTICES.items():
@@ -165,8 +172,7 @@ def trained(background: list[str], turns: int = 150, seed: int = 5) -> tuple[np.
                 some = words if i < 5 else [w for w in words if random.random() > 0.1]
                 texts.append(" ".join(some))
                 labels.append(1 + FAMILIES.index(family))
-    seen, unseen = background[::2], background[1::2]
-    texts, labels = texts + seen, np.array(labels + [UNKNOWN] * len(seen))
+    texts, labels = texts + background, np.array(labels + [UNKNOWN] * len(background))
     hashes, begins, text, pairs = features(pa.array([t.replace("\n", " ") for t in texts]))
     labels = labels[text]
     weights = np.zeros((PLACES, 1 + len(FAMILIES)))
@@ -181,25 +187,55 @@ def trained(background: list[str], turns: int = 150, seed: int = 5) -> tuple[np.
         step = (error * (share * balance)[:, None])[np.tile(paragraph, 2)]
         for c in range(weights.shape[1]):
             weights[:, c] += 2 * np.bincount(places, step[:, c], minlength=PLACES)
-    hashes, begins, _, pairs = features(pa.array(unseen or [""]))
-    confidence = 1 - scores(hashes, pairs, begins, weights)[:, UNKNOWN]
-    return weights.astype(np.float32), float(max(0.5, np.quantile(confidence, 0.999) if len(confidence) else 0.5))
+    return weights.astype(np.float32)
+
+
+def least_odds(odds: DataFrame, share: float = 0.999) -> float:
+    """The log-odds that ``share`` of all paragraphs are below, 0 at least, from
+    (odds int, n long): how many have which hundredths."""
+    counts = odds.groupBy("odds").agg(F.sum("n").alias("n")).orderBy("odds").collect()
+    below = np.cumsum([r["n"] for r in counts])
+    return max(0.0, (counts[int(np.searchsorted(below, share * below[-1]))]["odds"] + 1) / 100) if counts else 0.0
 
 
 def scan_licences(docs: DataFrame, background_docs: int = 200, agreement: float = 0.6) -> DataFrame:
     """(doc_id, licences, n_notices, confidence) for each document of ``docs``
     (doc_id, text): the families named, in order of their names."""
-    # Written first, so that the driver gets the sample and not one from every task.
-    sample = kept(docs.select("text").where("text IS NOT NULL").orderBy(F.xxhash64("text")).limit(background_docs),
-                  "licence-background").collect()
+    texts = docs.select("text", F.xxhash64("text").alias("hash")).where("text IS NOT NULL")
+    chosen = [r["hash"] for r in texts.select("hash").distinct().orderBy("hash").limit(background_docs).collect()]
+    sample = texts.where(F.col("hash").isin(chosen)).groupBy("hash").agg(F.min("text").alias("text")).collect()
     notices = {family: [word_pairs(n) for n in ns] for family, ns in NOTICES.items()}
     lines = [line for r in sample for line in r["text"].split("\n") if line]
-    weights, least = trained([line for line in lines if not spdx_families(line) and not confirmed(line, notices, agreement)])
+    weights = trained([line for line in lines if not spdx_families(line) and not confirmed(line, notices, agreement)])
     weights = docs.sparkSession.sparkContext.broadcast(weights)
 
+    def judged(texts: pa.Array, least: float) -> tuple[np.ndarray, np.ndarray, dict[int, set[str] | None]]:
+        """Each paragraph's text number and log-odds, and the families of those
+        with ``least`` or more; None for SPDX lines."""
+        hashes, begins, text, pairs = features(texts)
+        if not len(text):
+            return text, np.zeros(0), {}
+        odds = log_odds(scores(hashes, pairs, begins, weights.value))
+        data, _ = text_bytes(texts)
+        _, first, _ = word_hashes(texts, LINE_END, fold=False)
+        ends = np.append(first[1:], len(data))
+        found = {}
+        for i in np.flatnonzero(odds >= least).tolist():
+            line = data[first[i]:ends[i]].tobytes().decode().split("\n", 1)[0]
+            found[i] = None if spdx_families(line) else confirmed(line, notices, agreement)
+        return text, odds, found
+
+    def ordinary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text", 1 << 20):
+            _, odds, found = judged(batch["text"], 0.0)
+            odds = np.delete(odds, [i for i, families in found.items() if families is None or families])
+            values, n = np.unique(np.floor(odds * 100).astype(np.int32), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(n.astype(np.int64))], ["odds", "n"])
+
+    least = least_odds(docs.select("text").mapInArrow(ordinary, "odds int, n long"))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 1 << 20):
-            hashes, begins, text, pairs = features(batch["text"])
             found: list[dict[str, float]] = [{} for _ in range(batch.num_rows)]
             counts = [0] * batch.num_rows
             has_spdx = pc.match_substring(batch["text"], "spdx-license-identifier", ignore_case=True).fill_null(False)
@@ -208,18 +244,12 @@ def scan_licences(docs: DataFrame, background_docs: int = 200, agreement: float
                     families = spdx_families(line)
                     counts[doc] += bool(families)
                     found[doc].update(dict.fromkeys(families, 1.0))
-            if len(text):
-                chances = 1 - scores(hashes, pairs, begins, weights.value)[:, UNKNOWN]
-                data, _ = text_bytes(batch["text"])
-                _, first, _ = word_hashes(batch["text"], LINE_END, fold=False)
-                ends = np.append(first[1:], len(data))
-                for i in np.flatnonzero(chances >= least):
-                    line, doc = data[first[i]:ends[i]].tobytes().decode(), text[i]
-                    line = line.split("\n", 1)[0]
-                    families = set() if spdx_families(line) else confirmed(line, notices, agreement)
-                    counts[doc] += bool(families)
-                    for name in families:
-                        found[doc][name] = max(found[doc].get(name, 0.0), float(chances[i]))
+            text, odds, judgements = judged(batch["text"], least)
+            for i, families in judgements.items():
+                doc = text[i]
+                counts[doc] += bool(families)
+                for name in families or ():
+                    found[doc][name] = max(found[doc].get(name, 0.0), float(1 / (1 + np.exp(-odds[i]))))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([sorted(f) for f in found], pa.list_(pa.string())), pa.array(counts, pa.int64()),
                  pa.array([max(f.values(), default=None) for f in found], pa.float64())],

@@ -262,6 +262,13 @@ def test_licence_families_and_wordings(spark):
     assert {t: got[i] for i, t in enumerate(cases)} == cases and not any(got[i] for i in range(len(cases), len(texts)))
 
 
+def test_least_licence_confidence_covers_all_paragraphs(spark):
+    """A threshold from a sample would leave out the few that stand out."""
+    odds = spark.createDataFrame([(-500, 600_000), (-500, 398_000), (120, 1500), (700, 500)], "odds int, n long")
+    assert licences.least_odds(odds) == 1.21
+    assert licences.least_odds(odds.where("odds < 0")) == licences.least_odds(odds.limit(0)) == 0.0
+
+
 @pytest.mark.parametrize("run", [
     mixing.mix_documents, line_chunks.remove_repeated_chunks, near_duplicates.similar_documents, personal_data.find_personal_data, licences.scan_licences,
     lambda d: decontamination.contaminated_words(d, d.selectExpr("doc_id item_id", "text")),
