@@ -261,23 +261,25 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def holdings_explode_job(spark: SparkSession, base: str) -> DataFrame:
-    """One row per packed top holding: ``name: weight`` items split on ", "
-    and cut at the last ": "."""
-    df = distinct_rows(sheets(spark, base)).select("_c0", "_c39")
-    df = df.filter(F.col("_c39").isNotNull() & (F.col("_c39") != ""))
-    items = df.select("_c0", F.posexplode(F.split("_c39", ", ", -1)).alias("pos", "item"))
+def packed_holdings(df: DataFrame, key: str) -> DataFrame:
+    """One row per packed top holding of ``_c39``: ``name: weight`` items split on
+    ", " and cut at the last ": "."""
+    df = df.select(key, "_c39").filter(F.col("_c39").isNotNull() & (F.col("_c39") != ""))
+    items = df.select(key, F.posexplode(F.split("_c39", ", ", -1)).alias("pos", "item"))
     has_sep = F.col("item").contains(": ")
     name = F.regexp_extract("item", r"(?s)\A(.*): (.*)\z", 1)
     weight = F.regexp_extract("item", r"(?s)\A(.*): (.*)\z", 2)
     return items.select(
-        F.col("_c0").alias("fund_code_text"),
-        (F.col("pos") + 1).cast("int").alias("position"),
+        key, (F.col("pos") + 1).cast("int").alias("position"),
         F.when(has_sep, F.trim(name)).otherwise(F.trim("item")).alias("holding"),
         F.when(has_sep, F.when(weight.rlike(N.UNSIGNED_PATTERN),
                                weight.try_cast("decimal(5,2)"))).alias("weight"))
 
 
+def holdings_explode_job(spark: SparkSession, base: str) -> DataFrame:
+    return packed_holdings(distinct_rows(sheets(spark, base)), "_c0").withColumnRenamed("_c0", "fund_code_text")
+
+
 def sector_weights_long(df: DataFrame) -> DataFrame:
     """Unpivot the eleven sector columns: one row per fund code and sector
     with a value."""
@@ -294,6 +296,13 @@ def sector_weights_long_job(spark: SparkSession, base: str) -> DataFrame:
     return sector_weights_long(sheets(spark, base))
 
 
+def first_sheets(df: DataFrame, *order: str) -> DataFrame:
+    """One row per ``code``: the one with the smallest values of ``order``,
+    compared left to right, NULLs last."""
+    w = Window.partitionBy("code").orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
 def fund_master(sheet_rows: DataFrame, maps: DataFrame, keep=("_c37",)) -> DataFrame:
     """One clean row per fund code. Among a code's rows the smallest name
     (NULL last), then smallest manager, is used; ``n_rows`` counts them.
@@ -306,11 +315,7 @@ def fund_master(sheet_rows: DataFrame, maps: DataFrame, keep=("_c37",)) -> DataF
     df = sheet_rows.select(fund_code().alias("code"), *base_cols,
                            *[c for c in keep if c not in base_cols]).filter(
         F.col("code").isNotNull())
-    w = Window.partitionBy("code").orderBy(F.col("_c1").asc_nulls_last(),
-                                           F.col("_c2").asc_nulls_last())
-    df = (df.withColumn("_rn", F.row_number().over(w))
-          .withColumn("n_rows", F.count(F.lit(1)).over(Window.partitionBy("code")))
-          .filter(F.col("_rn") == 1))
+    df = first_sheets(df.withColumn("n_rows", F.count(F.lit(1)).over(Window.partitionBy("code"))), "_c1", "_c2")
     style_map = mapping_from_table(maps, "style")
     size_map = mapping_from_table(maps, "size")
     if style_map is not None and size_map is not None:

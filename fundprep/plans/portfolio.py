@@ -184,22 +184,23 @@ def limits_as_of_job(spark: SparkSession, base: str) -> DataFrame:
                         read_table(spark, base, "policy_limits"))
 
 
-def rebalance_trades(spark: SparkSession, base: str) -> DataFrame:
-    """Trades to the current fund targets: the value and units that move each
-    targeted fund's weight to its target."""
-    limits = limits_in_force(read_table(spark, base, "policy_limits"))
-    targets = (limits.filter((F.col("dimension") == "fund") & F.col("target_weight").isNotNull())
+def fund_targets(limits: DataFrame) -> DataFrame:
+    """``(investor_id, fund_code, target_weight)`` from the fund limits in force;
+    of several for one fund, the one with the largest id counts."""
+    targets = (limits_in_force(limits).filter((F.col("dimension") == "fund") & F.col("target_weight").isNotNull())
                .withColumn("fund_code", N.parse_digits("dim_value"))
                .filter(F.col("fund_code").isNotNull()))
     pick = Window.partitionBy("investor_id", "fund_code").orderBy(F.col("limit_id").desc())
-    targets = (targets.withColumn("_rn", F.row_number().over(pick)).filter(F.col("_rn") == 1)
-               .select("investor_id", "fund_code", "target_weight"))
-    book = book_from(spark, base)
-    closes = Q.stored_closes(spark, base)
-    held = write_table(weights(valuation(book, closes)), fresh_dir(spark, "portfolio_weights"))
+    return (targets.withColumn("_rn", F.row_number().over(pick)).filter(F.col("_rn") == 1)
+            .select("investor_id", "fund_code", "target_weight"))
+
+
+def rebalance_trades(limits: DataFrame, book: DataFrame, closes: DataFrame, held: DataFrame) -> DataFrame:
+    """Trades to the current fund targets: the value and units that move each
+    targeted fund's weight to its target. ``held`` has the weights of ``book``."""
     totals = held.groupBy("investor_id").agg(F.max("total").alias("total"))
     latest = book.groupBy("investor_id").agg(F.max("as_of").alias("latest_as_of"))
-    t = (targets.join(totals, "investor_id").join(latest, "investor_id")
+    t = (fund_targets(limits).join(totals, "investor_id").join(latest, "investor_id")
          .filter(F.col("total") > 0))
     t = asof_join(t, closes, "fund_code", "latest_as_of", "day", ["close"])
     t = t.filter(F.col("close").isNotNull())
@@ -215,17 +216,29 @@ def rebalance_trades(spark: SparkSession, base: str) -> DataFrame:
                     (trade_value / F.col("close").cast("double")).alias("trade_units"))
 
 
+def rebalance_trades_from(spark: SparkSession, base: str) -> DataFrame:
+    book = book_from(spark, base)
+    closes = Q.stored_closes(spark, base)
+    held = write_table(weights(valuation(book, closes)), fresh_dir(spark, "portfolio_weights"))
+    return rebalance_trades(read_table(spark, base, "policy_limits"), book, closes, held)
+
+
 def rebalance_trades_job(spark: SparkSession, base: str) -> DataFrame:
-    return rebalance_trades(spark, base)
+    return rebalance_trades_from(spark, base)
 
 
-def fee_screening(held: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Weighted ongoing fee and entry-fee funds per investor."""
+def current_fees(instruments: DataFrame) -> DataFrame:
+    """``(fund_code, ter, entry_fee)``: the fees in percent from each fund's
+    latest instrument row."""
     pick = Window.partitionBy("code").orderBy(F.col("loaded_at").desc(), F.col("doc_key").desc())
-    fees = (instruments.filter(F.col("code").isNotNull())
+    return (instruments.filter(F.col("code").isNotNull())
             .withColumn("_rn", F.row_number().over(pick)).filter(F.col("_rn") == 1)
-            .select(F.col("code").alias("fund_code"), F.col("ter").cast("double").alias("ter"),
-                    "entry_fee"))
+            .select(F.col("code").alias("fund_code"), "ter", "entry_fee"))
+
+
+def fee_screening(held: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Weighted ongoing fee and entry-fee funds per investor."""
+    fees = current_fees(instruments).withColumn("ter", F.col("ter").cast("double"))
     df = held.filter(F.col("weight").isNotNull()).join(fees, "fund_code",
                                                        "left")
     known = F.col("ter").isNotNull()

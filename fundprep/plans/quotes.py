@@ -142,6 +142,15 @@ def daily_closes(consolidated: DataFrame) -> DataFrame:
             .agg(F.max_by("price", "quote_ts").alias("close")))
 
 
+def closes_snapshot(consolidated: DataFrame) -> DataFrame:
+    """The daily closes with their quote time and feed, in the shape that runs
+    store for all jobs that build on closes."""
+    return (consolidated.groupBy("fund_code", F.to_date("quote_ts").alias("day"))
+            .agg(F.max_by("price", "quote_ts").alias("close"), F.max("quote_ts").alias("_latest"),
+                 F.max_by("feed_id", "quote_ts").alias("feed_id"))
+            .select("fund_code", "day", "close", F.col("_latest").alias("quote_ts"), "feed_id"))
+
+
 def daily_returns(closes: DataFrame) -> DataFrame:
     """Simple return against the previous quoted date, in double precision;
     a fund's first date has none. Gaps are not filled."""
@@ -167,8 +176,9 @@ def returns_from(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stored_closes(spark: SparkSession, base: str) -> DataFrame:
-    """The daily closes, written once for jobs that read them several times."""
-    return write_table(closes_from(spark, base), fresh_dir(spark, "daily_closes"))
+    """The daily closes, written once for all jobs of a run: returns, valuations
+    and covariances take this table instead of the raw feed."""
+    return write_table(closes_snapshot(consolidated_from(spark, base)), fresh_dir(spark, "daily_closes"))
 
 
 def stored_returns(spark: SparkSession, base: str) -> DataFrame:
@@ -214,6 +224,10 @@ def consolidated_prices_job(spark: SparkSession, base: str) -> DataFrame:
     return consolidated_from(spark, base)
 
 
+def closes_snapshot_job(spark: SparkSession, base: str) -> DataFrame:
+    return stored_closes(spark, base)
+
+
 def daily_returns_job(spark: SparkSession, base: str) -> DataFrame:
     return returns_from(spark, base)
 
