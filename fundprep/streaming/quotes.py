@@ -130,30 +130,49 @@ def late_quotes(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def start_daily_volume(spark: SparkSession, source: str, formats: FeedFormats, table_dir: str,
                        checkpoint: str, max_files: int | None = None) -> StreamingQuery:
-    """Counted quotes, once per message id: parsed code and time, and not
-    received more than two days after the end of the quote's day."""
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        p = Q.parse_quotes(batch, formats)
-        day = F.to_date("ts")
-        day_end = F.date_add(day, 1).cast("timestamp_ntz")
-        cutoff = day_end + F.expr(f"INTERVAL {CLOSE_AFTER_DAYS} DAYS")
-        return (p.filter(F.col("code_digits").isNotNull() & F.col("ts").isNotNull())
-                .filter(F.col("received_at") <= cutoff)
-                .select("quote_id", F.col("code_digits").alias("fund_code"), "feed_id",
-                        day.alias("day"), "volume", "received_at"))
-
-    sink = upsert_sink(f"{table_dir}/counted", ["quote_id"], ["received_at"], prepare)
-    return start(read_quote_stream(spark, source, max_files), sink, checkpoint)
-
-
-def daily_volume(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Per fund, feed and day: counted quotes and summed whole volumes, with
-    ``closed`` telling whether the day is past its two-day grace period as of
-    the latest receipt seen."""
-    counted = read_current(spark, f"{table_dir}/counted")
-    latest = counted.select(F.max("received_at")).scalar()
-    out = counted.groupBy("fund_code", "feed_id", "day").agg(
-        F.count(F.lit(1)).alias("n_quotes"), F.sum("volume").cast("long").alias("total_volume"))
-    closes_at = F.date_add("day", 1 + CLOSE_AFTER_DAYS).cast("timestamp_ntz")
-    return out.withColumn("closed", closes_at < latest)
+    """Count quotes and add up their volumes by fund, feed and day, once per
+    message id, and write each day to ``table_dir`` when it closes, two days after
+    its end. Only then can no counted quote follow, as quotes received later don't
+    count. Spark's watermark closes the days and forgets their message ids; the
+    file sink writes each of them once, across restarts.
+
+    Time in the stream advances with the days quoted, so quotes should arrive about
+    in the order of receipt. A quote dated after its own receipt advances it no
+    further than that."""
+    p = Q.parse_quotes(read_quote_stream(spark, source, max_files), formats)
+    day = F.to_date("ts")
+    after = lambda d: F.date_add(d, 1 + CLOSE_AFTER_DAYS)
+    counted = (p.filter(F.col("code_digits").isNotNull() & F.col("ts").isNotNull())
+               .filter(F.col("received_at") <= after(day).cast("timestamp_ntz"))
+               .select("quote_id", F.col("code_digits").alias("fund_code"), "feed_id", day.alias("day"), "volume",
+                       F.least(after(day), after(F.to_date("received_at"))).cast("timestamp").alias("closes_at")))
+    days = (counted.withWatermark("closes_at", f"{CLOSE_AFTER_DAYS + 1} days")
+            .dropDuplicates(["quote_id", "closes_at"])
+            .groupBy("closes_at", "fund_code", "feed_id", "day")
+            .agg(F.count(F.lit(1)).alias("n_quotes"), F.sum("volume").alias("total_volume")))
+    return (days.writeStream.format("parquet").outputMode("append").option("path", table_dir)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+VOLUME_SCHEMA = ("closes_at timestamp, fund_code bigint, feed_id int, day date, n_quotes bigint, "
+                 "total_volume bigint")
+
+
+def closed_days(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The days that the stream has closed so far."""
+    return spark.read.schema(VOLUME_SCHEMA).parquet(table_dir)
+
+
+def open_days(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The days that were still open when the stream stopped, from its state."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.*", F.col("value.count").alias("n_quotes"), F.col("value.sum").alias("total_volume"))
+
+
+def daily_volume(spark: SparkSession, table_dir: str, checkpoint: str) -> DataFrame:
+    """Per fund, feed and day: counted quotes, summed whole volumes, and whether
+    the day is ``closed``."""
+    days = closed_days(spark, table_dir).withColumn("closed", F.lit(True)).unionByName(
+        open_days(spark, checkpoint).withColumn("closed", F.lit(False)))
+    return days.groupBy("fund_code", "feed_id", "day").agg(
+        F.sum("n_quotes").alias("n_quotes"), F.sum("total_volume").alias("total_volume"), F.every("closed").alias("closed"))
