@@ -65,7 +65,9 @@ def fill_columns(df: DataFrame, values: Mapping[str, Column], statistics: Mappin
     replaced by its statistic, and ``filled``: the names of the replaced ones. A
     column without any value stays NULL."""
     found = column_statistics(df, values, statistics)
+    types = {f.name: f.dataType for f in df.select([c.alias(n) for n, c in values.items()]).schema}
+    fill = lambda n: F.lit(found[n]).cast(types[n])
     usable = [n for n in values if found[n] is not None]
     missing = F.array(*[F.when(values[n].isNull(), F.lit(n)) for n in usable]).cast("array<string>")
-    return df.select(*keep, *[(F.coalesce(c, F.lit(found[n])) if n in usable else c).alias(n) for n, c in values.items()],
+    return df.select(*keep, *[(F.coalesce(c, fill(n)) if n in usable else c).alias(n) for n, c in values.items()],
                      F.array_compact(missing).alias("filled"))

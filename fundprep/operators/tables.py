@@ -77,14 +77,20 @@ def next_version(spark: SparkSession, table_dir: str) -> str:
 
 def month_folders(spark: SparkSession, table_dir: str) -> dict[int, str]:
     """The newest complete folder of every month (as yyyyMM) of a table."""
-    newest = {}
+    return {month: folders[-1] for month, folders in month_versions(spark, table_dir).items()}
+
+
+def month_versions(spark: SparkSession, table_dir: str) -> dict[int, list[str]]:
+    """All complete folders of every month of a table, oldest first: one for each
+    upsert that had rows for it."""
+    found: dict[int, list[str]] = {}
     for version in versions(spark, table_dir):
         fs, path = _jvm_fs(spark, version_path(table_dir, version))
         for status in fs.listStatus(path):
             name, _, month = status.getPath().getName().partition("=")
             if name == MONTH:
-                newest[int(month)] = status.getPath().toString()
-    return newest
+                found.setdefault(int(month), []).append(status.getPath().toString())
+    return found
 
 
 def read_months(spark: SparkSession, table_dir: str, schema: str, months: set[int] | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from fundprep.functions import numbers as N
 from fundprep.operators import constrained, infer, minvar
 from fundprep.operators.ml import DecimalParser, ValueMapper
+from fundprep.operators.correction import fill_columns
 from fundprep.operators.tables import write_table
 from fundprep.plans import funds as FS
 from fundprep.plans import portfolio as P
@@ -216,27 +217,24 @@ def policy_constrained_weights_job(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- typed load
 
 
+#: What a fund is called and described with, which is never filled: code, name,
+#: manager, description and holdings.
+IDENTIFYING = ["_c0", "_c1", "_c2", "_c5", "_c39"]
+
+
 def fund_sheet_typed_load(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
-    """Infer every column's type (one aggregate), cast in one projection,
-    fill missing decimals with the column mean (one more aggregate), flag
-    the filled cells per row and write the typed table."""
+    """Infer every column's type (one aggregate), cast in one projection, fill
+    missing numbers and dates with the column's median and missing texts with its
+    most frequent value (one more aggregate), count the filled cells of each row
+    and write the typed table."""
     sheets = FS.sheets(spark, base)
     types = {r["column_name"]: r["type_name"]
              for r in infer.column_types(sheets, FUND_SHEET_COLUMNS).collect()}
     typed = infer.typed_projection(sheets, types)
-    # The fund code identifies the fund, so a missing one is never filled.
-    numeric = [c for c in FUND_SHEET_COLUMNS if c != "_c0" and types[c].startswith("decimal")]
-    means = typed.agg(*[F.avg(c).alias(c) for c in numeric]).first() if numeric else {}
-    filled_flags = [F.col(c).isNull() & F.lit(means[c] is not None) for c in numeric]
-    cols = []
-    for c in FUND_SHEET_COLUMNS:
-        if c in numeric and means[c] is not None:
-            cols.append(F.coalesce(F.col(c), F.lit(means[c]).try_cast(types[c])).alias(c))
-        else:
-            cols.append(F.col(c))
-    n_filled = sum((f.cast("int") for f in filled_flags), F.lit(0))
-    out = typed.select(*cols, n_filled.alias("n_filled"))
-    return write_table(out, out_dir)
+    filled = {c: F.col(c) for c in FUND_SHEET_COLUMNS if c not in IDENTIFYING}
+    statistics = {c: "mode" if types[c] == "string" else "median" for c in filled}
+    out = fill_columns(typed, filled, statistics, *IDENTIFYING)
+    return write_table(out.select(*FUND_SHEET_COLUMNS, F.size("filled").alias("n_filled")), out_dir)
 
 
 def fund_sheet_typed_load_job(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundprep.functions import numbers as N
-from fundprep.operators.recipe import Recipe, run_recipes
+from fundprep.functions.recode import recode_from_table
+from fundprep.functions.text import title_fold
+from fundprep.operators.recipe import Recipe, Step, column_step, run_recipes
 from fundprep.operators.tables import write_table
 from fundprep.sources import files
 from fundprep.sources.tables import FUND_SHEET_COLUMNS, FUND_SHEET_WIDTH
@@ -46,6 +48,16 @@ def fund_sheet_load(spark: SparkSession, root: str, out_dir: str, recipes: Seque
     return table.select("file_path", F.array(*FUND_SHEET_COLUMNS).alias("fields"), "_t0", *added)
 
 
+def naming_recipe(maps: DataFrame) -> Recipe:
+    """Steps for a load run: fund codes without outer spaces, folded names, and
+    styles by their dictionary."""
+    return Recipe([
+        column_step("code spaces", "_c0", lambda: F.trim("_c0"), input_col="_c0"),
+        column_step("name", "name", lambda cap_length: title_fold("_c1", cap_length), input_col="_c1", cap_length=3),
+        Step("style", lambda df: recode_from_table(df, "_c6", "style", maps, "style", "null"), input_col="_c6", output_col="style"),
+    ])
+
+
 def csv_raw_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the CSV files under ``folder`` as its 118 raw fields."""
     df = files.read_csv_raw(spark, folder, FUND_SHEET_WIDTH)

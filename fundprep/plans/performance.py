@@ -17,17 +17,24 @@ from fundprep.plans.prices import stored_corrected_closes
 from fundprep.sources.tables import read_table
 
 
+def dated_units(positions: DataFrame) -> DataFrame:
+    """``(investor_id, fund_code, as_of, until, units)``: the units of every
+    snapshot, its sources added up, and the date of the next one, which replaces
+    it."""
+    source = ["investor_id", "fund_code", "as_of", "source"]
+    snapshots = (latest_per_key(positions, source, ["recorded_at", "position_id"])
+                 .groupBy("investor_id", "fund_code", "as_of").agg(F.sum("units").alias("units")))
+    until = F.lead("as_of").over(Window.partitionBy("investor_id", "fund_code").orderBy("as_of"))
+    return snapshots.withColumn("until", until)
+
+
 def books_over_time(positions: DataFrame) -> DataFrame:
     """``(investor_id, as_of, next_as_of, fund_code, units)``: each investor's
     book on each of its snapshot dates. A fund stays in the book with the units of
     its latest snapshot until a later one replaces them. ``next_as_of`` is the
     investor's following date."""
-    source = ["investor_id", "fund_code", "as_of", "source"]
-    snapshots = (latest_per_key(positions, source, ["recorded_at", "position_id"])
-                 .groupBy("investor_id", "fund_code", "as_of").agg(F.sum("units").alias("units")))
-    until = F.lead("as_of").over(Window.partitionBy("investor_id", "fund_code").orderBy("as_of"))
     dates = positions.groupBy("investor_id").agg(F.sort_array(F.collect_set("as_of")).alias("dates"))
-    held = snapshots.withColumn("until", until).join(dates, "investor_id")
+    held = dated_units(positions).join(dates, "investor_id")
     in_force = lambda d: (d >= F.col("as_of")) & (F.col("until").isNull() | (d < F.col("until")))
     first = F.array_position("dates", F.col("as_of")).cast("int")
     held = held.select("investor_id", "fund_code", "units", "dates", first.alias("first"),

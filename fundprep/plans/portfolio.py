@@ -216,11 +216,15 @@ def rebalance_trades(limits: DataFrame, book: DataFrame, closes: DataFrame, held
                     (trade_value / F.col("close").cast("double")).alias("trade_units"))
 
 
+def stored_portfolio(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The book, the daily closes and the portfolio weights, the last two written
+    once for jobs that read them several times."""
+    book, closes = book_from(spark, base), Q.stored_closes(spark, base)
+    return book, closes, write_table(weights(valuation(book, closes)), fresh_dir(spark, "portfolio_weights"))
+
+
 def rebalance_trades_from(spark: SparkSession, base: str) -> DataFrame:
-    book = book_from(spark, base)
-    closes = Q.stored_closes(spark, base)
-    held = write_table(weights(valuation(book, closes)), fresh_dir(spark, "portfolio_weights"))
-    return rebalance_trades(read_table(spark, base, "policy_limits"), book, closes, held)
+    return rebalance_trades(read_table(spark, base, "policy_limits"), *stored_portfolio(spark, base))
 
 
 def rebalance_trades_job(spark: SparkSession, base: str) -> DataFrame:

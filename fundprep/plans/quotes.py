@@ -19,7 +19,7 @@ from fundprep.functions import numbers as N
 from fundprep.functions.dates import parse_local_timestamp
 from fundprep.functions.recode import recode_join
 from fundprep.operators.feeds import FeedFormats
-from fundprep.operators.tables import latest_per_key, read_months, upsert_months, write_table
+from fundprep.operators.tables import latest_per_key, month_versions, read_months, upsert_months, write_table
 from fundprep.sources.tables import SCHEMAS, read_table
 from fundprep.workspace import fresh_dir
 
@@ -215,6 +215,17 @@ def stored_quotes(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_months(spark, f"{table_dir}/quotes", QUOTE_SCHEMA)
 
 
+def quote_months(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per month of the quote table under ``table_dir``: its quotes, and how many
+    loads have written it. A load leaves the files of other months alone."""
+    loads = spark.createDataFrame([(month, len(folders)) for month, folders in
+                                   month_versions(spark, f"{table_dir}/quotes").items()], "month int, n_batches int")
+    month = F.trunc("quote_ts", "month")
+    quotes = stored_quotes(spark, table_dir).groupBy(month.alias("quote_month")).agg(F.count(F.lit(1)).alias("n_quotes"))
+    return quotes.join(loads, F.year("quote_month") * 100 + F.month("quote_month") == F.col("month")).select(
+        "quote_month", "n_quotes", "n_batches")
+
+
 def refused_quotes(spark: SparkSession, table_dir: str) -> DataFrame:
     """The quarantine of the quote table under ``table_dir``."""
     return read_months(spark, f"{table_dir}/_quarantine", REFUSED_SCHEMA)

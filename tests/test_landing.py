@@ -69,3 +69,19 @@ def test_stream_audits_every_file_once_across_a_restart(spark, tmp_path):
     assert len(got) == len(want) and {r["file_path"]: r["encoding"] for r in got} == want
     assert {r["file_path"] for r in got if r["accepted"]} == {
         f for f, e in want.items() if TYPES.get(f, "csv") == "csv" and e in ("ascii", "utf-8")}
+
+
+def test_steps_of_the_caller_run_before_the_fund_code(spark, tmp_path):
+    cells = lambda code, name, style: ",".join([code, name] + ["x"] * 4 + [style] + [""] * 111) + "\n"
+    land(tmp_path / "in", {"a.csv": (cells(" 1'234 ", "ALPHA  etf", "g") + cells("x", "", "?") + cells("5", "ICORE 50", "")).encode()})
+    maps = spark.createDataFrame([("style", "g", "Growth"), ("style", None, "None given"), ("size", "?", "no")],
+                                 "map_name string, from_value string, to_value string")
+    recipe = landing.naming_recipe(maps)
+    steps = recipe.steps
+    got = landing.fund_sheet_load(spark, str(tmp_path / "in"), str(tmp_path / "out"), [recipe])
+    rows = got.select(F.col("fields")[0], "name", "style", F.col("_t0").cast("double")).collect()
+    assert sorted(map(repr, map(tuple, rows))) == sorted(map(repr, [
+        ("1'234", "Alpha  etf", "Growth", 1234.0), ("x", None, None, None), ("5", "Icore 50", "None given", 5.0)]))
+    assert recipe.steps == steps and dict(steps[1].settings) == {"cap_length": 3}
+    plain = landing.fund_sheet_load(spark, str(tmp_path / "in"), str(tmp_path / "plain"))
+    assert plain.columns == ["file_path", "fields", "_t0"] and plain.filter("_t0 IS NOT NULL").count() == 1
