@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from fundprep.llm.tables import corpus_table, kept
 
 KINDS = ("email", "ip", "card", "phone")
-LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A number that fails to match would fail from each later digit too.
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
@@ -67,11 +67,13 @@ def passes_luhn(digits: str) -> bool:
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
-    """Addresses, found from their @ so that long words cost no second look."""
+    """Addresses, found from their @ backwards, so that every character before one
+    is looked at once."""
     free, at = 0, text.find("@")
     while at >= 0:
-        name = text[free:at]
-        start = at - (len(name) - len(name.rstrip(LOCAL)))
+        start = at
+        while start > free and text[start - 1] in LOCAL:
+            start -= 1
         domain = DOMAIN.match(text, at) if start < at else None
         if domain:
             yield start, domain.end()
@@ -83,7 +85,8 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of all plain forms."""
     found = [(a, 0, b) for a, b in emails(text)] if "@" in text else []
     for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [p.lstrip("0") or "0" for p in m[0].split(".")]
+        if all(len(p) <= 3 and int(p) <= 255 for p in parts):
             found.append((m.start(), 1, m.end()))
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
