@@ -3,15 +3,16 @@
 Rules name a host (which covers its subdomains) and the beginning of a path;
 the longest fitting rule decides. URLs that no rule covers are judged by
 gradient-boosted trees on lexical features: lengths, depth, digit ratio,
-character entropy, parameter counts, and how often the host's last label was
-blocked among the labelled URLs. Everything runs as DataFrame expressions and
-Spark ML, without Python on the executors.
+character entropy, parameter counts, and how often URLs whose host has the same
+last label are blocked. That share comes from all labelled URLs; the trees learn
+from a sample of different ones, each weighted by how often it occurs. Everything
+runs as DataFrame expressions and Spark ML, without Python on the executors.
 
 Odd input: a NULL URL, or one without "://", has an empty host and path and
 features of zero. If the labelled URLs hold one verdict only, that verdict
 holds for every URL; without labelled URLs the verdict is "allow". An empty
 table gives an empty result. Repeated rows get the same verdict. Other columns
-of the input are ignored.
+of the input are kept, but for those with the name of a result.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ from fundprep.llm.tables import corpus_table, kept
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-SUFFIX_SLOTS = 4096
 
 #: (rule, verdict): a host with its subdomains and the beginning of a path.
 RULES = [
@@ -37,6 +37,7 @@ RULES = [
     ("com/de/", "block"),
 ]
 
+RESULTS = ["host", "path", "rule", "verdict", "blocked_score"]
 FEATURES = ["url_length", "host_length", "path_length", "depth", "labels", "digit_ratio",
             "hyphens", "entropy", "parameters", "suffix_blocked"]
 
@@ -60,8 +61,8 @@ def longest_rule(rules: list[tuple[str, str]]) -> Column:
 
 
 def lexical_features(df: DataFrame, url: str = "url") -> DataFrame:
-    """Adds every feature but ``suffix_blocked``, and ``suffix_slot``, the
-    number its host's last label is counted under."""
+    """Adds every feature but ``suffix_blocked``, and ``suffix``, the host's last
+    label."""
     text = F.coalesce(F.col(url), F.lit(""))
     n = F.length(text)
     count = lambda c, pattern: F.regexp_count(c, F.lit(pattern)).cast("double")
@@ -76,43 +77,42 @@ def lexical_features(df: DataFrame, url: str = "url") -> DataFrame:
         "hyphens": count(F.col("host"), "-"),
         "entropy": F.when(n > 0, entropy).otherwise(0.0),
         "parameters": count(text, r"[?&][^=&#]+="),
-        "suffix_slot": F.pmod(F.xxhash64(F.substring_index("host", ".", -1)), F.lit(SUFFIX_SLOTS)),
+        "suffix": F.substring_index("host", ".", -1),
     })
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = RULES, training_rows: int = 20_000,
                trees: int = 16, depth: int = 4, seed: int = 7) -> DataFrame:
     """Adds host, path, rule, verdict and ``blocked_score`` to ``pages``,
-    which has a ``url``. The trees learn from at most ``training_rows`` URLs
-    that a rule decides, those of the smallest hashes."""
-    known = url_parts(pages).withColumn("found", longest_rule(rules))
+    which has a ``url``. The trees learn from at most ``training_rows`` different
+    URLs that a rule decides, those of the smallest hashes."""
+    others = [c for c in pages.columns if c not in RESULTS]
+    known = url_parts(pages.select(F.struct(*others).alias("page"), "url")).withColumn("found", longest_rule(rules))
     known = known.withColumns({"rule": F.col("found.rule"), "decided": F.col("found.verdict")}).drop("found")
-    labelled = (lexical_features(known.where("decided IS NOT NULL").select("url", "host", "path", "decided"))
-                .withColumn("label", (F.col("decided") == "block").cast("double"))
-                .orderBy(F.xxhash64(F.lit(seed), "url"), "url").limit(training_rows))
-    labelled = kept(labelled, "url-labels")
-    verdicts = {r["decided"] for r in labelled.select("decided").distinct().collect()}
-    if len(verdicts) < 2:
-        only = next(iter(verdicts), "allow")
-        return known.select(
-            *pages.columns, "host", "path", "rule", F.coalesce("decided", F.lit(only)).alias("verdict"),
-            F.lit(float(only == "block")).alias("blocked_score"))
-    overall = labelled.agg(F.avg("label")).first()[0]
-    # At most SUFFIX_SLOTS rows, so this table can always be broadcast.
-    suffixes = F.broadcast(labelled.groupBy("suffix_slot").agg(
-        ((F.sum("label") + 10 * overall) / (F.count("*") + 10)).alias("suffix_blocked")))
+    blocked = (F.col("decided") == "block").cast("double")
+    labelled = known.where("decided IS NOT NULL")
+    suffixes = kept(labelled.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(
+        F.count("*").alias("n"), F.sum(blocked).alias("n_blocked")), "url-suffixes")
+    n, n_blocked = suffixes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("n_blocked"), F.lit(0.0))).first()
+    result = lambda df, verdict, score: df.select(
+        *[F.col("page")[c].alias(c) for c in others], "host", "path", "rule",
+        F.coalesce("decided", verdict).alias("verdict"), score.alias("blocked_score"))
+    if n_blocked in (0, n):
+        only = "block" if n_blocked else "allow"
+        return result(known, F.lit(only), F.lit(float(only == "block")))
+    overall = n_blocked / n
+    suffixes = suffixes.select("suffix", ((F.col("n_blocked") + 10 * overall) / (F.col("n") + 10)).alias("suffix_blocked"))
 
     def vectors(df: DataFrame) -> DataFrame:
-        df = df.join(suffixes, "suffix_slot", "left").fillna(overall, ["suffix_blocked"])
+        df = lexical_features(df).join(suffixes, "suffix", "left").fillna(overall, ["suffix_blocked"])
         return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df)
 
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed).fit(
-        vectors(labelled).select("features", "label").coalesce(1))
-    judged = model.transform(vectors(lexical_features(known)))
-    return judged.select(
-        *pages.columns, "host", "path", "rule",
-        F.coalesce("decided", F.when(F.col("prediction") == 1, "block").otherwise("allow")).alias("verdict"),
-        F.element_at(vector_to_array("probability"), 2).alias("blocked_score"))
+    sample = (labelled.groupBy("url", "host", "path", "decided").agg(F.count("*").cast("double").alias("weight"))
+              .orderBy(F.xxhash64(F.lit(seed), "url"), "url").limit(training_rows).withColumn("label", blocked))
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed, weightCol="weight").fit(
+        vectors(kept(sample, "url-labels")).select("features", "label", "weight").coalesce(1))
+    return result(model.transform(vectors(known)), F.when(F.col("prediction") == 1, "block").otherwise("allow"),
+                  F.element_at(vector_to_array("probability"), 2))
 
 
 def url_filter_job(spark: SparkSession, base: str) -> DataFrame:
