@@ -10,10 +10,12 @@ A class, id or role only counts if it ends in a marked word, and not on an
 element around the page's longest article or most of its text, unless it names
 reader comments.
 Where the page marks articles, a region stands for its whole article, so short
-paragraphs and headings stay; elsewhere it takes in headings just above it.
+paragraphs and headings stay; elsewhere the text runs from the first region to the
+last, and takes in headings just above it.
 
 Odd input: NULL and empty pages, and pages without content, give an empty
-text. Unclosed and stray tags are tolerated. Repeated rows give equal results,
+text. Unclosed and stray tags are tolerated: a menu or button that is never closed
+holds nothing back, and a tag or comment without any end is text. Repeated rows give equal results,
 an empty table an empty one. Other columns of the input are ignored.
 """
 
@@ -35,8 +37,10 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav noscript ol
     p pre section summary table tbody template tfoot thead title tr ul""".split())
 #: Elements that never hold main text.
-NEVER = frozenset("""aside button canvas dialog footer form head iframe menu nav noscript object script select
+NEVER = frozenset("""aside button canvas dialog footer head iframe menu nav noscript object script select
     style svg template textarea title""".split())
+#: Those that can be taken for never closed if their end tag is missing.
+OFTEN_OPEN = frozenset("aside button footer header menu nav".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in class, id or role that mark what is not main text.
@@ -75,10 +79,12 @@ class Lines(HTMLParser):
 
     Marked elements are numbered from 1 as they begin; ``marked`` has the one
     around each and whether it is always excluded. ``around`` has the marked
-    element around each article."""
+    element around each article. ``unclosed`` are the excluded elements without an
+    end tag; those given as ``plain`` aren't excluded."""
 
-    def __init__(self) -> None:
+    def __init__(self, plain: frozenset[str] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.plain, self.unclosed = plain, set()
         self.open: list[tuple[str, bool, int, int]] = []  # element, is it excluded, article and marked element it lies in
         self.counts: Counter[str] = Counter()
         self.excluded = 0
@@ -93,7 +99,7 @@ class Lines(HTMLParser):
         self.lines.append([[], 0, not self.excluded, article, heading, marked])
 
     def is_excluded(self, tag: str) -> bool:
-        return tag in NEVER or tag == "header" and not (self.open and self.open[-1][2])
+        return tag not in self.plain and (tag in NEVER or tag == "header" and not (self.open and self.open[-1][2]))
 
     def pop_to(self, tag: str) -> None:
         while self.open:
@@ -102,12 +108,20 @@ class Lines(HTMLParser):
             self.excluded -= excluded
             if name == tag:
                 break
+            if excluded and name in OFTEN_OPEN:
+                self.unclosed.add(name)
+
+    def close(self) -> None:
+        super().close()
+        self.pop_to("")
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS and self.open and self.open[-1][0] == "p" or tag == "li" and self.open and self.open[-1][0] == "li":
             self.pop_to(self.open[-1][0])
         excluded = self.is_excluded(tag)
         found = set() if excluded or tag in ("html", "body", *ARTICLES) else marks(attrs)
+        if tag == "form":  # some pages lie in one as a whole
+            found.add(tag)
         if tag not in VOID and (tag in BLOCKS or excluded or found):
             article, marked = self.open[-1][2:] if self.open else (0, 0)
             if tag in ARTICLES and not article:
@@ -171,11 +185,28 @@ def content_lines(lengths: np.ndarray, tags: np.ndarray, sigma: float, share: fl
     return (smooth > share * smooth.mean()) & (lengths > 0)
 
 
+def endings_known(html: str) -> str:
+    """The page with every ``<`` as text that no later end closes. The parser would
+    search the whole rest of the page for each of them."""
+    at = html.rfind("-->") + 1
+    html = html[:at] + html[at:].replace("<!--", "&lt;!--")
+    at = html.rfind(">") + 1
+    return html[:at] + html[at:].replace("<", "&lt;")
+
+
+def parsed(html: str, plain: frozenset[str] = frozenset()) -> Lines:
+    parser = Lines(plain)
+    parser.feed(html)
+    parser.close()
+    return parser
+
+
 def main_text(html: str | None, sigma: float = 1.0, share: float = 0.5) -> str:
     """The main text of a page, its blocks joined by blank lines."""
-    parser = Lines()
-    parser.feed(html or "")
-    parser.close()
+    html = endings_known(html or "")
+    parser = parsed(html)
+    if parser.unclosed:
+        parser = parsed(html, frozenset(parser.unclosed))
     rows = [(" ".join("".join(pieces).split()), *rest) for pieces, *rest in parser.lines]
     rows = [r for r in rows if r[0]]
     out = left_out(parser, rows)
@@ -188,6 +219,9 @@ def main_text(html: str | None, sigma: float = 1.0, share: float = 0.5) -> str:
     if articles:
         chosen = np.array([r[2] and r[3] in articles for r in rows])
     else:
+        found = np.flatnonzero(chosen)
+        for i in range(*(found[[0, -1]] if len(found) else (0, 0))):
+            chosen[i] = rows[i][2]
         for i in range(len(rows) - 2, -1, -1):
             chosen[i] |= rows[i][2] and rows[i][4] and chosen[i + 1]
     return "\n\n".join(rows[i][0] for i in np.flatnonzero(chosen))
