@@ -39,7 +39,8 @@ BREAKS = PIECE_END | frozenset(b" \t")
 LONGEST = 4
 LEAST = 30
 COVERED_PERCENT = 80
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 12 << 20
+RANKING_PARTS = 64
 SHARDS = "lang string, n_words long, words array<string>, places binary"
 
 
@@ -230,8 +231,12 @@ def collocations(docs: DataFrame, top: int = 2000, longest: int = LONGEST, least
              .agg(F.max("a").alias("longer")))
     covered = F.col("longer").cast("decimal(20, 0)") * 100 >= F.col("a").cast("decimal(20, 0)") * COVERED_PERCENT
     left = scored.join(inner, ["lang", "phrase"], "left").where(F.col("longer").isNull() | ~covered)
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), F.col("phrase"))
-    ranked = left.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # A language's first phrases are among the first of its parts, so no task ranks all of them.
+    part_of = F.pmod(F.xxhash64("phrase"), F.lit(RANKING_PARTS))
+    ranked = left
+    for keys in (["lang", part_of], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), F.col("phrase"))
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.join(sizes, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
