@@ -13,9 +13,11 @@ from fundprep.functions import numbers as N
 from fundprep.functions.recode import recode_from_table
 from fundprep.functions.text import title_fold
 from fundprep.operators.recipe import Recipe, Step, column_step, run_recipes
-from fundprep.operators.tables import write_table
+from fundprep.operators.tables import next_version, write_table
 from fundprep.sources import files
+from fundprep.sources.recovery import recovered_records
 from fundprep.sources.tables import FUND_SHEET_COLUMNS, FUND_SHEET_WIDTH
+from fundprep.workspace import fresh_dir
 
 
 def file_type_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -48,6 +50,26 @@ def fund_sheet_load(spark: SparkSession, root: str, out_dir: str, recipes: Seque
     return table.select("file_path", F.array(*FUND_SHEET_COLUMNS).alias("fields"), "_t0", *added)
 
 
+def recover_refused(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Read the fund sheets in files that the load run into ``out_dir`` refused, such
+    as UTF-16, Latin-1, gzip or JSON, and append them to its loaded table. Files that
+    can't be read as a whole stay refused and are listed with the reason in
+    a new folder under ``out_dir/refused``. Files already loaded are left out, so a repeated recovery
+    adds nothing. Returns the recovered records."""
+    loaded = f"{out_dir}/loaded"
+    known = spark.read.parquet(loaded)
+    refused = (files.audit_files(spark, root).filter("NOT accepted AND size_bytes > 0")
+               .join(known.select("file_path").distinct(), "file_path", "left_anti"))
+    found = write_table(recovered_records(files.all_contents(spark, root, refused), FUND_SHEET_WIDTH),
+                        fresh_dir(spark, "recovered_files"))
+    found.filter("refusal IS NOT NULL").select("file_path", "refusal").write.parquet(next_version(spark, f"{out_dir}/refused"))
+    cells = [F.col("fields")[i].alias(c) for i, c in enumerate(FUND_SHEET_COLUMNS)]
+    records = found.filter("refusal IS NULL").select("file_path", *cells, "fields").withColumn(
+        "_t0", N.parse_decimal("_c0", 10, 4, "'", "."))
+    records.select("file_path", *FUND_SHEET_COLUMNS, "_t0").write.mode("append").parquet(loaded)
+    return records.select("file_path", "fields", "_t0")
+
+
 def naming_recipe(maps: DataFrame) -> Recipe:
     """Steps for a load run: fund codes without outer spaces, folded names, and
     styles by their dictionary."""

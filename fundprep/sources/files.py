@@ -71,6 +71,16 @@ def contents_by_path(files: DataFrame) -> DataFrame:
     return files.select("file_path", "uri").mapInArrow(read, "file_path string, content binary")
 
 
+def all_contents(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
+    """``(file_path, content)`` of the listed ``files`` under ``root``, whatever
+    their names."""
+    skipped = skipped_by_readers(F.col("file_path"))
+    found = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(qualified(spark, root))
+             .select(F.col("path").alias("uri"), "content"))
+    return files.filter(~skipped).join(found, "uri").select("file_path", "content").unionByName(
+        contents_by_path(files.filter(skipped)))
+
+
 def file_type(name: Column) -> Column:
     """Text after the last dot of a file name (case kept); NULL without a
     dot, empty if the name ends with a dot."""

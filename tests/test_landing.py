@@ -1,5 +1,7 @@
 """Landing areas with files of any name, type and encoding, made up here."""
 
+import gzip
+import json
 import os
 
 import pytest
@@ -85,3 +87,28 @@ def test_steps_of_the_caller_run_before_the_fund_code(spark, tmp_path):
     assert recipe.steps == steps and dict(steps[1].settings) == {"cap_length": 3}
     plain = landing.fund_sheet_load(spark, str(tmp_path / "in"), str(tmp_path / "plain"))
     assert plain.columns == ["file_path", "fields", "_t0"] and plain.filter("_t0 IS NOT NULL").count() == 1
+
+
+def test_refused_sheets_are_recovered_in_any_form(spark, tmp_path):
+    lines = [["1'000", 'é "x", y', *["z"] * 115, ""], ["x", "two\nlines", *[""] * 116]]
+    quoted = lambda cell: '"' + cell.replace('"', '""') + '"' if cell else ""
+    text = "\r\n\n".join(",".join(map(quoted, cells)) for cells in lines) + "\n"
+    document = "\n".join(json.dumps({f"_c{i}": c or None for i, c in enumerate(cells) if c or i % 2}) for cells in lines)
+    good = {"utf16.csv": text.encode("utf-16"), "_bom.csv": b"\xef\xbb\xbf" + text.encode(), "latin.csv": text.encode("latin-1"),
+            "sheet.csv.gz": gzip.compress(text.encode()), "lines.json": document.encode(), "nul.csv": b"\0" + text.encode(), "plain.txt": text.encode()}
+    bad = {"short.txt": b"a,b\n", "half.gz": gzip.compress(text.encode())[:-9], "other.json": b'{"_c0": 1}', "list.json": b'{"_c0": "1"}\n[]', "quote.txt": b'"a'}
+    land(tmp_path / "in", {"ok.csv": ROW.format("5").encode(), "empty.txt": b"", **good, **bad})
+    root, out = str(tmp_path / "in"), str(tmp_path / "out")
+    landing.fund_sheet_load(spark, root, out)
+    got = landing.recover_refused(spark, root, out).collect()
+    want = [[c or None for c in cells] for cells in lines]
+    for name in good:
+        found = sorted((r for r in got if r["file_path"] == name), key=lambda r: r["fields"][0])
+        assert [r["fields"] for r in found] == want, name
+        assert [r["_t0"] for r in found] == [1000, None]
+    assert len(got) == 2 * len(good)
+    refused = spark.read.parquet(f"{out}/refused/*")
+    assert {r["file_path"] for r in refused.filter("refusal IS NOT NULL").collect()} == set(bad)
+    for _ in range(2):
+        assert spark.read.parquet(f"{out}/loaded").count() == 1 + 2 * len(good)
+        assert landing.recover_refused(spark, root, out).count() == 0

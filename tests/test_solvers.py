@@ -46,3 +46,13 @@ def test_limits_that_exclude_each_other():
 def test_a_minimum_on_something_not_held_cannot_be_met():
     assert solved([0.6, 0.3, 0.1], [("fund", "99", 0.1, None)])[1:] == (False, "infeasible")
     assert solved([0.6, 0.3, 0.1], [("fund", "99", None, 0.1)])[1:] == (True, "optimal")
+
+
+def test_one_unsolved_book_has_no_weights_and_raises_nothing(monkeypatch):
+    def unsolved(cov):
+        raise ArithmeticError
+
+    monkeypatch.setattr(minvar, "min_variance_solve", unsolved)
+    pairs = pd.DataFrame({"investor_id": 1, "fund_a": [1, 1, 2], "fund_b": [1, 2, 2], "covariance": [1.0, 0.0, 1.0]})
+    out = minvar.solve_investor(pairs)
+    assert out["fund_code"].tolist() == [1, 2] and out[["weight", "portfolio_variance"]].isna().all(axis=None)
