@@ -8,6 +8,8 @@ which bounds every window here.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,19 +21,20 @@ NEIGHBOURS = 5
 ESTIMATE_DAYS = 20
 
 
-def with_level(closes: DataFrame, n: int = NEIGHBOURS) -> DataFrame:
+def with_level(closes: DataFrame, n: int = NEIGHBOURS, keys: Sequence[str] = ("fund_code",)) -> DataFrame:
     """``closes`` with ``twice_level``: twice the median of the ``n`` nearest
     closes before and after each, without itself and without zeros. Doubling keeps
-    the mean of two decimals exact. NULL without neighbours.
+    the mean of two decimals exact. NULL without neighbours. ``keys`` tell the
+    series of closes apart.
 
     Windows over the closes above 0 give each of them its neighbours on both sides,
     itself included; a 0 takes over the lists of the closes beside it."""
-    known = Window.partitionBy("fund_code", F.col("close") == 0).orderBy("day")
+    known = Window.partitionBy(*keys, F.col("close") == 0).orderBy("day")
     lists = closes.select(
         "*", *[F.when(F.col("close") != 0, F.collect_list("close").over(known.rowsBetween(*frame))).alias(name)
                for name, frame in (("_before", (-n, 0)), ("_after", (0, n)))])
-    forward = Window.partitionBy("fund_code").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    backward = Window.partitionBy("fund_code").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0)
+    forward = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    backward = Window.partitionBy(*keys).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0)
     lists = lists.withColumns({"_before": F.last("_before", ignorenulls=True).over(forward),
                                "_after": F.last("_after", ignorenulls=True).over(backward)})
     # A close above 0 is the last of its own first list and the first of its second.
@@ -47,21 +50,21 @@ def with_level(closes: DataFrame, n: int = NEIGHBOURS) -> DataFrame:
         .drop("_before", "_after", "_near")
 
 
-def checked_closes(closes: DataFrame) -> DataFrame:
+def checked_closes(closes: DataFrame, keys: Sequence[str] = ("fund_code",)) -> DataFrame:
     """Every close with its ``level`` and the ``reason`` why it can't be right:
     ``zero``, or ``jump`` if it is more than half of its level away from it."""
     twice = F.col("twice_level")
     jump = F.abs(4 * F.col("close") - 2 * twice) > twice
-    return with_level(closes).select(
-        "fund_code", "day", "close", (twice.cast("double") / 2).alias("level"),
+    return with_level(closes, keys=keys).select(
+        *keys, "day", "close", (twice.cast("double") / 2).alias("level"),
         F.when(F.col("close") == 0, F.lit("zero")).when(jump, F.lit("jump")).alias("reason"))
 
 
 def corrected_closes(checked: DataFrame) -> DataFrame:
-    """``(fund_code, day, close)`` with suspect closes replaced by their level, or
-    left out where they have none."""
+    """The closes with suspect ones replaced by their level, or left out where they
+    have none."""
     close = F.when(F.col("reason").isNull(), F.col("close").cast("double")).otherwise(F.col("level"))
-    return checked.select("fund_code", "day", close.alias("close")).filter(F.col("close").isNotNull())
+    return checked.withColumn("close", close).filter(F.col("close").isNotNull()).drop("level", "reason")
 
 
 def stored_corrected_closes(spark: SparkSession, base: str) -> DataFrame:
