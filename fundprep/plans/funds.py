@@ -256,9 +256,11 @@ def auto_correct_job(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- fund tables
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Repeated rows counted once (exact: compares whole rows)."""
-    return df.dropDuplicates()
+def distinct_rows(df: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` of every row of ``df``, rows that repeat in all their columns
+    counted once. A digest stands for the whole row in the shuffle."""
+    row = F.md5(F.to_json(F.struct(*df.columns)))
+    return df.select(*columns, row.alias("_row")).dropDuplicates().drop("_row")
 
 
 def packed_holdings(df: DataFrame, key: str) -> DataFrame:
@@ -277,13 +279,13 @@ def packed_holdings(df: DataFrame, key: str) -> DataFrame:
 
 
 def holdings_explode_job(spark: SparkSession, base: str) -> DataFrame:
-    return packed_holdings(distinct_rows(sheets(spark, base)), "_c0").withColumnRenamed("_c0", "fund_code_text")
+    return packed_holdings(distinct_rows(sheets(spark, base), "_c0", "_c39"), "_c0").withColumnRenamed("_c0", "fund_code_text")
 
 
 def sector_weights_long(df: DataFrame) -> DataFrame:
     """Unpivot the eleven sector columns: one row per fund code and sector
     with a value."""
-    df = distinct_rows(df).select(fund_code().alias("code"), *SECTOR_COLUMNS)
+    df = distinct_rows(df, fund_code().alias("code"), *SECTOR_COLUMNS)
     df = df.filter(F.col("code").isNotNull())
     stack = ", ".join(f"'{s}', {c}" for s, c in zip(SECTORS, SECTOR_COLUMNS))
     long = df.selectExpr("code", f"stack({len(SECTORS)}, {stack}) as (sector, raw)")

@@ -74,3 +74,8 @@ def test_profiles_and_investors(spark, tmp_path):
     stored = profiles.jdbc_append_job(spark, base)
     assert rows(stored) == rows(spark.read.parquet(f"{base}/investors.parquet").select(*stored.columns))
     assert [r[0] for r in funds.preview_job(spark, base, 1).collect()] == [1]
+
+
+def test_rows_repeat_only_if_all_cells_do(spark):
+    df = spark.createDataFrame([("a", None, "x"), (None, "a", "x"), ("a", None, "x"), ("a", "", "x"), ("a", None, None)], "a string, b string, c string")
+    assert rows(funds.distinct_rows(df, "a")) == [("a",), ("a",), ("a",), (None,)]
