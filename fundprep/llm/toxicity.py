@@ -7,14 +7,20 @@ once. A discount is taken from every count, and what it frees is spread
 by backoff counts that both models share and that cover all documents, labelled
 or not. Rare words thus weigh the same in both.
 
+A word is judged together with the one before it where several toxic documents
+hold the pair. Otherwise both models back off to the single word, so that the
+larger one doesn't gain from having seen more pairs.
+
 A document is scored by its length-normalised log-likelihood under the toxic
-model less that under the ordinary one: over the whole text, and over its most
-toxic stretches of 1 and 16 words, so a long text doesn't hide an outburst. A logistic curve,
+model less that under the ordinary one: over the whole text, over its most
+toxic word (at least an unknown one), pair and 16 words, so a long text doesn't hide an outburst. A logistic curve,
 fitted on labelled documents that the counts have not seen, turns these into a
 score from 0 to 1.
 
-Words are counted in tables of fixed size by hash, so the models are as large
-at any scale. A document belongs to fold crc32(doc_id as text) mod 5. Labels of
+Words and pairs are counted by their 64-bit hashes in tables that grow with the
+vocabulary. Those so common that there can only be ``common_terms`` of them are
+broadcast for scoring; all others are joined to the documents that hold them, which
+gives the same scores. A document belongs to fold crc32(doc_id as text) mod 5. Labels of
 fold 0 are never used; fold 4 fits the curve, the others make the counts.
 
 Odd input: NULL, empty and wordless texts get the score of a document without
@@ -30,114 +36,265 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundprep.llm.hashing import NOT_WORD, collected, small_batches, table_parts, word_hashes
+from fundprep.llm.hashing import NOT_WORD, ODD, mixed, small_batches, word_hashes
 from fundprep.llm.tables import corpus_table, kept
 
-WORD_BITS = 20
-PART = 1 << 8
 FOLDS = 5
-STRETCHES = (1, 16)
-FEATURES = ["overall", "length", *(f"stretch_{n}" for n in STRETCHES)]
-#: What is taken from a continuation count of 0, 1, 2, and 3 or more.
-DISCOUNTS = np.array([0.0, 1.0, 1.75, 2.5])
+#: Words of half a stretch; a stretch is two halves in a row.
+HALF = 8
+FEATURES = ["overall", "length", "word", "pair", "stretch"]
+#: 2 to this power bits tell which hashes a table may hold. More entries let more through to the join.
+FILTER_BITS = 25
+#: A pair counts from so many toxic documents on.
+PAIR_DOCUMENTS = 5
+#: The share of a pair's probability that comes from documents of both kinds.
+SHARED_PAIRS = 0.3
 
 
 def fold(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS, F.lit(0))
 
 
-def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The table place of every word, and the number of words before each text."""
+def discounted(count: str) -> Column:
+    """A continuation count less its discount: 1, 1.75, and 2.5 from 3 on."""
+    return F.expr(f"CASE WHEN {count} <= 1 THEN 0D WHEN {count} = 2 THEN 0.25D ELSE {count} - 2.5D END")
+
+
+def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every word, its text's number, and the number of words before each text."""
     hashes, _, starts = word_hashes(texts, NOT_WORD)
-    return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64), starts
+    return hashes, np.repeat(np.arange(len(texts)), np.diff(starts)), starts
+
+
+def pairs_of(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every pair of neighbours, and the place of its second word."""
+    second = np.flatnonzero(text[1:] == text[:-1]) + 1
+    return mixed(hashes[second - 1] * ODD + hashes[second]), second
 
 
-def distinct_words(docs: DataFrame) -> DataFrame:
-    """(doc_id, places): the table places of each document's different words,
-    which are far smaller to shuffle than its text."""
+def document_counts(terms: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each different term, and how many texts hold it."""
+    _, once = np.unique(terms ^ mixed(text.astype(np.uint64) + ODD), return_index=True)
+    _, first, counts = np.unique(terms[once], return_index=True, return_counts=True)
+    return once[first], counts
+
+
+def signed(hashes: np.ndarray) -> pa.Array:
+    return pa.array(hashes.view(np.int64))
+
+
+def word_counts(docs: DataFrame, count: str) -> DataFrame:
+    """(term, ``count``): in how many of some ``docs`` a word is, in parts to be added up."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            places, starts = words(batch["text"])
-            text = np.repeat(np.arange(batch.num_rows), np.diff(starts))
-            once = np.unique((text << WORD_BITS) | places)
-            ends = np.searchsorted(once, np.arange(batch.num_rows + 1) << WORD_BITS) * 4
-            data = (once & ((1 << WORD_BITS) - 1)).astype(np.int32)
-            column = pa.Array.from_buffers(pa.binary(), batch.num_rows,
-                                           [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], column], ["doc_id", "places"])
+            hashes, text, _ = words_of(batch["text"])
+            place, counts = document_counts(hashes, text)
+            yield pa.RecordBatch.from_arrays([signed(hashes[place]), pa.array(counts)], ["term", count])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, places binary")
+    return docs.select("text").mapInArrow(run, f"term long, {count} long")
 
 
-def context_counts(docs: DataFrame) -> np.ndarray:
-    """Continuation counts of every word in all, ordinary and toxic documents,
-    from (places, toxic); ``toxic`` is NULL where only the first counts."""
-    n = 1 << WORD_BITS
+def pair_counts(docs: DataFrame, count: str, wanted=None) -> DataFrame:
+    """(term, first, second, ``count``) for pairs of words, as word_counts; only
+    those that the broadcast filter ``wanted`` lets through, if there is one."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((3, n), np.int64)
-        for batch in batches:
-            groups: dict[int, list[bytes]] = {0: [], 1: [], 2: []}
-            for places, toxic in zip(batch["places"].to_pylist(), batch["toxic"].to_pylist()):
-                groups[0 if toxic is None else 1 + toxic].append(places)
-            for kind, places in groups.items():
-                counts = np.bincount(np.frombuffer(b"".join(places), np.int32), minlength=n)
-                total[0] += counts
-                if kind:
-                    total[kind] += counts
-        yield table_parts(total.ravel(), PART)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            hashes, text, _ = words_of(batch["text"])
+            pairs, second = pairs_of(hashes, text)
+            if wanted is not None:
+                some = may_hold(wanted.value, pairs)
+                pairs, second = pairs[some], second[some]
+            place, counts = document_counts(pairs, text[second])
+            yield pa.RecordBatch.from_arrays(
+                [signed(pairs[place]), signed(hashes[second[place] - 1]), signed(hashes[second[place]]), pa.array(counts)],
+                ["term", "first", "second", count])
+
+    return docs.select("text").mapInArrow(run, f"term long, first long, second long, {count} long")
 
-    tables = docs.select("places", "toxic").mapInArrow(count, "part int, counts binary")
-    return collected(tables, 3 * n, PART).reshape(3, n)
 
+def hash_filter(hashes: DataFrame) -> np.ndarray:
+    """Bits for ``may_hold`` from the only column of ``hashes``."""
+    place = hashes.toDF("h").selectExpr(f"shiftrightunsigned(h, {64 - FILTER_BITS}) AS place")
+    found = (place.selectExpr("shiftright(place, 6) AS at", "shiftleft(1L, CAST(place & 63 AS INT)) AS bit")
+             .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow())
+    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return bits.view(np.uint64)
 
-def log_ratios(counts: np.ndarray) -> np.ndarray:
-    """log p(word | toxic) - log p(word | ordinary) for every table place."""
-    shared = (counts[0] + 0.5) / (counts[0] + 0.5).sum()
 
-    def log_probability(own: np.ndarray) -> np.ndarray:
-        discount = DISCOUNTS[np.minimum(own, 3)]
-        return np.log((own - discount + (discount.sum() + 1) * shared) / (own.sum() + 1))
+def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes may be in the table that ``bits`` were made of; never false for one that is."""
+    place = hashes >> np.uint64(64 - FILTER_BITS)
+    return (bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
-    return (log_probability(counts[2]) - log_probability(counts[1])).astype(np.float32)
 
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text, toxic) of labelled documents. Most others are left out before texts are shuffled."""
+    key = F.xxhash64(F.col("doc_id").cast("long"))
+    wanted = docs.sparkSession.sparkContext.broadcast(hash_filter(labels.select(key)))
 
-def likelihood_features(docs: DataFrame, ratios) -> DataFrame:
-    """(doc_id, overall, length, stretch_1, stretch_16) for every document."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            some = may_hold(wanted.value, batch["key"].to_numpy().view(np.uint64))
+            yield batch.select(["doc_id", "text"]).filter(pa.array(some))
+
+    found = (docs.where("doc_id IS NOT NULL").where(fold().between(1, FOLDS - 2))
+             .select("doc_id", "text", key.alias("key")).mapInArrow(run, "doc_id long, text string"))
+    return kept(found.join(labels.hint("merge"), "doc_id").select("text", "toxic"), "labelled-texts")
+
+
+def word_evidence(docs: DataFrame, learning: DataFrame) -> tuple[DataFrame, float]:
+    """(term, n, value) with log p(word | toxic) - log p(word | ordinary), and
+    this difference for all words that no model holds."""
+    toxic, ordinary = learning.where("toxic = 1"), learning.where("toxic = 0")
+    parts = word_counts(docs, "n")
+    for more in (word_counts(toxic, "t"), word_counts(ordinary, "o")):
+        parts = parts.unionByName(more, allowMissingColumns=True)
+    counts = kept(parts.groupBy("term").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in "nto")), "word-counts")
+    size, n, t, o, left_t, left_o = counts.agg(
+        F.count("*"), *(F.coalesce(F.sum(c), F.lit(0)) for c in "nto"),
+        *(F.coalesce(F.sum(discounted(c)), F.lit(0.0)) for c in "to")).first()
+    shared = (F.col("n") + 0.5) / (n + 0.5 * size)
+    free_t, free_o = t - left_t + 1, o - left_o + 1
+    value = F.log((discounted("t") + free_t * shared) / (t + 1)) - F.log((discounted("o") + free_o * shared) / (o + 1))
+    return (counts.where("t > 1 OR o > 1").select("term", "n", value.alias("value")),
+            float(np.log(free_t / (t + 1)) - np.log(free_o / (o + 1))))
+
+
+def pair_evidence(learning: DataFrame, words: DataFrame, unknown: float) -> DataFrame:
+    """(term, n, value) for pairs in several toxic documents: what the pair
+    says beyond its two words."""
+    pairs = kept(pair_counts(learning.where("toxic = 1"), "t").groupBy("term")
+                 .agg(F.min("first").alias("first"), F.min("second").alias("second"), F.sum("t").alias("t"))
+                 .where(F.col("t") >= PAIR_DOCUMENTS), "toxic-pairs")
+    wanted = learning.sparkSession.sparkContext.broadcast(hash_filter(pairs.select("term")))
+    ordinary = pair_counts(learning.where("toxic = 0"), "o", wanted).groupBy("term").agg(F.sum("o").alias("o"))
+    n_toxic, n_all = learning.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
+    shared = SHARED_PAIRS * (F.col("t") + F.col("o")) / max(n_all, 1)
+    value = (F.log(discounted("t") / max(n_toxic, 1) + shared)
+             - F.log(discounted("o") / max(n_all - n_toxic, 1) + shared))
+    found = pairs.join(ordinary, "term", "left").fillna(0, ["o"]).withColumn("value", value)
+    for side in ("first", "second"):
+        found = found.join(words.select(F.col("term").alias(side), F.col("value").alias(f"{side}_value")), side, "left")
+    return found.select("term", (F.col("t") + F.col("o")).alias("n"), (
+        F.col("value") - F.coalesce("first_value", F.lit(unknown)) - F.coalesce("second_value", F.lit(unknown))).alias("value"))
+
+
+def with_common(evidence: DataFrame, common_terms: int) -> DataFrame:
+    """``evidence`` with ``common``: true for at most ``common_terms`` rows, as
+    each of them has more than that part of all counts."""
+    total = evidence.agg(F.sum("n")).first()[0] or 0
+    return evidence.select("term", "value", (F.col("n") > total / common_terms).alias("common"))
+
+
+def common_sums(docs: DataFrame, common, rare, unknown: float) -> DataFrame:
+    """One row per document: the sums of all half stretches and the highest
+    values by common terms, and the rarer ones with their half stretches."""
+
+    def looked_up(terms: np.ndarray, default: float) -> tuple[np.ndarray, np.ndarray]:
+        known, values = common.value
+        at = np.minimum(np.searchsorted(known, terms), len(known) - 1)
+        found = known[at] == terms
+        return np.where(found, values[at], default), ~found & may_hold(rare.value, terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 32
         for batch in small_batches(batches, "text"):
-            places, starts = words(batch["text"])
-            sums = np.concatenate(([0.0], np.cumsum(ratios.value[places], dtype=np.float64)))
+            hashes, text, starts = words_of(batch["text"])
+            pairs, second = pairs_of(hashes, text)
+            values, open_words = looked_up(hashes, unknown)
+            more, open_pairs = looked_up(pairs, 0.0)
             sizes = np.diff(starts)
-            overall = (sums[starts[1:]] - sums[starts[:-1]]) / np.maximum(sizes, 1)
-            columns = [overall, np.log1p(sizes)]
-            text, some = np.repeat(np.arange(len(sizes)), sizes), sizes > 0
-            for n in STRETCHES:  # one begins at every word and ends with its text at the latest
-                ends = np.minimum(np.arange(len(places)) + n, starts[1:][text])
-                columns.append(np.zeros(len(sizes)))
-                if some.any():
-                    columns[-1][some] = np.maximum.reduceat((sums[ends] - sums[:-1]) / n, starts[:-1][some])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, columns)], ["doc_id", *FEATURES])
+            word, pair = np.full(len(sizes), unknown), np.zeros(len(sizes))
+            np.maximum.at(word, text, values)
+            np.maximum.at(pair, text[second], more)
+            values[second] += more
+            place = np.arange(len(hashes)) - starts[:-1][text]
+            begins = np.flatnonzero(place % HALF == 0)
+            sums = np.add.reduceat(values, begins) if len(begins) else values
+
+            at = np.concatenate((np.flatnonzero(open_words), second[open_pairs]))
+            is_word = np.arange(len(at)) < open_words.sum()
+            order = np.argsort(text[at], kind="stable")
+            terms = np.concatenate((hashes[open_words], pairs[open_pairs]))[order]
+            at, is_word = at[order], is_word[order]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(row + np.arange(len(sizes))), pa.array(sizes), pa.array(word), pa.array(pair),
+                 lists(text[begins], len(sizes), pa.array(sums)),
+                 lists(text[at], len(sizes), pa.StructArray.from_arrays(
+                     [signed(terms), pa.array((place[at] // HALF).astype(np.int32)), pa.array(is_word)],
+                     ["term", "half", "is_word"]))],
+                ["doc_id", "row", "size", "word", "pair", "sums", "rare"])
+            row += len(sizes)
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, " + ", ".join(f"{name} double" for name in FEATURES))
+        run, "doc_id long, row long, size long, word double, pair double, sums array<double>, "
+             "rare array<struct<term: long, half: int, is_word: boolean>>")
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def lists(row: np.ndarray, n: int, values: pa.Array) -> pa.ListArray:
+    """One list per row, from values in order of their rows."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(n + 1)).astype(np.int32)), values)
+
+
+def likelihood_features(found: DataFrame, evidence: DataFrame, unknown: float) -> DataFrame:
+    """(doc_id, overall, length, word, pair, stretch) for every document."""
+    rare = (found.select("row", F.inline("rare")).join(evidence.where("NOT common").hint("merge"), "term")
+            .groupBy("row").agg(
+                F.max(F.when(F.col("is_word"), F.col("value"))).alias("rare_word"),
+                F.max(F.when(~F.col("is_word"), F.col("value"))).alias("rare_pair"),
+                F.sort_array(F.collect_list(F.struct(
+                    "half", (F.col("value") - F.when(F.col("is_word"), unknown).otherwise(0.0)).alias("value")))).alias("more")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["size"].to_numpy()
+            overall, stretch = np.zeros(len(sizes)), np.zeros(len(sizes))
+            for i, (sums, more) in enumerate(zip(batch["sums"], batch["more"])):
+                sums = np.array(sums.values.to_numpy())
+                if more.is_valid:
+                    np.add.at(sums, more.values.field("half").to_numpy(), more.values.field("value").to_numpy())
+                if len(sums):
+                    overall[i] = sums.sum() / sizes[i]
+                    stretch[i] = (sums + np.append(sums[1:], 0.0)).max() / (2 * HALF)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], *map(pa.array, (overall, np.log1p(sizes), batch["word"], batch["pair"], stretch))], ["doc_id", *FEATURES])
+
+    return (found.drop("rare").join(rare.hint("merge"), "row", "left")
+            .withColumns({name: F.greatest(name, f"rare_{name}") for name in ("word", "pair")})
+            .mapInArrow(run, "doc_id long, " + ", ".join(f"{name} double" for name in FEATURES)))
+
+
+def likelihoods(docs: DataFrame, known: DataFrame, common_terms: int) -> DataFrame:
+    """The features of ``docs`` by models of the ``known`` labels (doc_id, toxic)."""
+    context = docs.sparkSession.sparkContext
+    learning = labelled_texts(docs, known)
+    words, unknown = word_evidence(docs, learning)
+    evidence = kept(with_common(words, common_terms).unionByName(
+        with_common(kept(pair_evidence(learning, words, unknown), "pair-evidence"), common_terms)), "evidence")
+    table = evidence.where("common").select("term", "value").toArrow()
+    terms = np.append(table["term"].to_numpy().view(np.uint64), np.uint64(0))
+    order = np.argsort(terms)
+    common = context.broadcast((terms[order], np.append(table["value"].to_numpy(), unknown)[order]))
+    rare = context.broadcast(hash_filter(evidence.where("NOT common").select("term")))
+    found = kept(common_sums(docs, common, rare, unknown), "common-sums")
+    return kept(likelihood_features(found, evidence, unknown), "likelihoods")
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, common_terms: int = 1 << 18) -> DataFrame:
     """(doc_id, held_out, score, predicted) of ``docs`` (doc_id, text), learnt
     from ``labels`` (doc_id, toxic)."""
     known = (labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").where(fold() > 0)
              .groupBy("doc_id").agg(F.max((F.col("toxic") > 0).cast("int")).alias("toxic")))
-    counting = distinct_words(docs).join(known.where(fold() < FOLDS - 1).hint("merge"), "doc_id", "left")
-    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(context_counts(counting)))
-    found = kept(likelihood_features(docs, ratios), "likelihoods")
+    found = likelihoods(docs, known.where(fold() < FOLDS - 1), common_terms)
 
     fitting = found.join(known, "doc_id")
     n, n_toxic = fitting.where(fold() == FOLDS - 1).agg(F.count("*"), F.sum("toxic")).first()

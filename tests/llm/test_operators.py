@@ -243,6 +243,20 @@ def test_toxicity_on_held_out_documents(spark):
     assert {x["score"] for x in toxicity.toxicity_scores(docs(spark, texts[:9]), labels.limit(0)).collect()} == {0.0}
 
 
+def test_toxic_phrase_of_ordinary_words(spark):
+    """Single words tell nothing here, and few words are common enough to be broadcast."""
+    texts = []
+    for i in range(1000):
+        words = sentences(i, 60, 400) + [f"only{i}x{j}" for j in range(20)]
+        words[30:30] = ["green", "spoon"] if i % 4 == 0 else ["spoon", "green"]  # a made-up insult
+        texts.append(" ".join(words))
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(1000)], "doc_id int, toxic int")
+    scores = [{r["doc_id"]: r["score"] for r in toxicity.toxicity_scores(docs(spark, texts), labels, n).collect() if r["held_out"]}
+              for n in (1 << 18, 20)]
+    assert sum((x >= 0.5) == (i % 4 == 0) for i, x in scores[0].items()) >= 0.9 * len(scores[0])
+    assert scores[1] == pytest.approx(scores[0], abs=1e-9)
+
+
 def test_licences(spark):
     texts = ["Some text.\nReleased under the MIT License.\nMore.", "Licensed under CC BY-NC 4.0.", "The licence of the cab driver was new.",
              *[" ".join(sentences(i, 30)) for i in range(40)], *ODD_TEXTS]
