@@ -18,7 +18,7 @@ fitted on labelled documents that the counts have not seen, turns these into a
 score from 0 to 1.
 
 Words and pairs are counted by their 64-bit hashes in tables that grow with the
-vocabulary. Those so common that there can only be ``common_terms`` of them are
+vocabulary. Those so common that there can only be ``common_terms`` of either are
 broadcast for scoring; all others are joined to the documents that hold them, which
 gives the same scores. A document belongs to fold crc32(doc_id as text) mod 5. Labels of
 fold 0 are never used; fold 4 fits the curve, the others make the counts.
@@ -89,12 +89,16 @@ def signed(hashes: np.ndarray) -> pa.Array:
     return pa.array(hashes.view(np.int64))
 
 
-def word_counts(docs: DataFrame, count: str) -> DataFrame:
-    """(term, ``count``): in how many of some ``docs`` a word is, in parts to be added up."""
+def word_counts(docs: DataFrame, count: str, wanted=None) -> DataFrame:
+    """(term, ``count``): in how many of some ``docs`` a word is, in parts to be
+    added up; only words that the broadcast filter ``wanted`` lets through, if there is one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             hashes, text, _ = words_of(batch["text"])
+            if wanted is not None:
+                some = may_hold(wanted.value, hashes)
+                hashes, text = hashes[some], text[some]
             place, counts = document_counts(hashes, text)
             yield pa.RecordBatch.from_arrays([signed(hashes[place]), pa.array(counts)], ["term", count])
 
@@ -154,19 +158,19 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def word_evidence(docs: DataFrame, learning: DataFrame) -> tuple[DataFrame, float]:
     """(term, n, value) with log p(word | toxic) - log p(word | ordinary), and
     this difference for all words that no model holds."""
-    toxic, ordinary = learning.where("toxic = 1"), learning.where("toxic = 0")
-    parts = word_counts(docs, "n")
-    for more in (word_counts(toxic, "t"), word_counts(ordinary, "o")):
-        parts = parts.unionByName(more, allowMissingColumns=True)
-    counts = kept(parts.groupBy("term").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in "nto")), "word-counts")
-    size, n, t, o, left_t, left_o = counts.agg(
-        F.count("*"), *(F.coalesce(F.sum(c), F.lit(0)) for c in "nto"),
-        *(F.coalesce(F.sum(discounted(c)), F.lit(0.0)) for c in "to")).first()
-    shared = (F.col("n") + 0.5) / (n + 0.5 * size)
+    own = word_counts(learning.where("toxic = 1"), "t").unionByName(
+        word_counts(learning.where("toxic = 0"), "o"), allowMissingColumns=True)
+    own = kept(own.groupBy("term").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in "to")), "labelled-words")
+    t, o, left_t, left_o = own.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in "to"),
+                                   *(F.coalesce(F.sum(discounted(c)), F.lit(0.0)) for c in "to")).first()
     free_t, free_o = t - left_t + 1, o - left_o + 1
+    held = own.where("t > 1 OR o > 1")  # all others are discounted to nothing
+    wanted = docs.sparkSession.sparkContext.broadcast(hash_filter(held.select("term")))
+    backoff = word_counts(docs, "n", wanted).groupBy("term").agg(F.sum("n").alias("n"))
+    counts = kept(held.join(backoff, "term"), "word-counts")
+    shared = F.col("n") / (counts.agg(F.sum("n")).first()[0] or 1)
     value = F.log((discounted("t") + free_t * shared) / (t + 1)) - F.log((discounted("o") + free_o * shared) / (o + 1))
-    return (counts.where("t > 1 OR o > 1").select("term", "n", value.alias("value")),
-            float(np.log(free_t / (t + 1)) - np.log(free_o / (o + 1))))
+    return counts.select("term", "n", value.alias("value")), float(np.log(free_t / (t + 1)) - np.log(free_o / (o + 1)))
 
 
 def pair_evidence(learning: DataFrame, words: DataFrame, unknown: float) -> DataFrame:
@@ -199,19 +203,19 @@ def common_sums(docs: DataFrame, common, rare, unknown: float) -> DataFrame:
     """One row per document: the sums of all half stretches and the highest
     values by common terms, and the rarer ones with their half stretches."""
 
-    def looked_up(terms: np.ndarray, default: float) -> tuple[np.ndarray, np.ndarray]:
+    def looked_up(terms: np.ndarray, default: float, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         known, values = common.value
         at = np.minimum(np.searchsorted(known, terms), len(known) - 1)
         found = known[at] == terms
-        return np.where(found, values[at], default), ~found & may_hold(rare.value, terms)
+        return np.where(found, values[at], default), ~found & may_hold(others, terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 32
         for batch in small_batches(batches, "text"):
             hashes, text, starts = words_of(batch["text"])
             pairs, second = pairs_of(hashes, text)
-            values, open_words = looked_up(hashes, unknown)
-            more, open_pairs = looked_up(pairs, 0.0)
+            values, open_words = looked_up(hashes, unknown, rare.value[0])
+            more, open_pairs = looked_up(pairs, 0.0, rare.value[1])
             sizes = np.diff(starts)
             word, pair = np.full(len(sizes), unknown), np.zeros(len(sizes))
             np.maximum.at(word, text, values)
@@ -222,22 +226,19 @@ def common_sums(docs: DataFrame, common, rare, unknown: float) -> DataFrame:
             sums = np.add.reduceat(values, begins) if len(begins) else values
 
             at = np.concatenate((np.flatnonzero(open_words), second[open_pairs]))
-            is_word = np.arange(len(at)) < open_words.sum()
             order = np.argsort(text[at], kind="stable")
-            terms = np.concatenate((hashes[open_words], pairs[open_pairs]))[order]
-            at, is_word = at[order], is_word[order]
+            terms, at = np.concatenate((hashes[open_words], pairs[open_pairs]))[order], at[order]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(row + np.arange(len(sizes))), pa.array(sizes), pa.array(word), pa.array(pair),
                  lists(text[begins], len(sizes), pa.array(sums)),
                  lists(text[at], len(sizes), pa.StructArray.from_arrays(
-                     [signed(terms), pa.array((place[at] // HALF).astype(np.int32)), pa.array(is_word)],
-                     ["term", "half", "is_word"]))],
+                     [signed(terms), pa.array((place[at] // HALF).astype(np.int32))], ["term", "half"]))],
                 ["doc_id", "row", "size", "word", "pair", "sums", "rare"])
             row += len(sizes)
 
     return docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, row long, size long, word double, pair double, sums array<double>, "
-             "rare array<struct<term: long, half: int, is_word: boolean>>")
+             "rare array<struct<term: long, half: int>>")
 
 
 def lists(row: np.ndarray, n: int, values: pa.Array) -> pa.ListArray:
@@ -278,18 +279,20 @@ def likelihoods(docs: DataFrame, known: DataFrame, common_terms: int) -> DataFra
     context = docs.sparkSession.sparkContext
     learning = labelled_texts(docs, known)
     words, unknown = word_evidence(docs, learning)
-    evidence = kept(with_common(words, common_terms).unionByName(
-        with_common(kept(pair_evidence(learning, words, unknown), "pair-evidence"), common_terms)), "evidence")
+    pairs = kept(pair_evidence(learning, words, unknown), "pair-evidence")
+    evidence = kept(with_common(words, common_terms).withColumn("is_word", F.lit(True)).unionByName(
+        with_common(pairs, common_terms).withColumn("is_word", F.lit(False))), "evidence")
     table = evidence.where("common").select("term", "value").toArrow()
     terms = np.append(table["term"].to_numpy().view(np.uint64), np.uint64(0))
     order = np.argsort(terms)
     common = context.broadcast((terms[order], np.append(table["value"].to_numpy(), unknown)[order]))
-    rare = context.broadcast(hash_filter(evidence.where("NOT common").select("term")))
+    rare = context.broadcast([hash_filter(evidence.where("NOT common").where(kind).select("term"))
+                              for kind in ("is_word", "NOT is_word")])
     found = kept(common_sums(docs, common, rare, unknown), "common-sums")
     return kept(likelihood_features(found, evidence, unknown), "likelihoods")
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, common_terms: int = 1 << 18) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, common_terms: int = 1 << 20) -> DataFrame:
     """(doc_id, held_out, score, predicted) of ``docs`` (doc_id, text), learnt
     from ``labels`` (doc_id, toxic)."""
     known = (labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").where(fold() > 0)
