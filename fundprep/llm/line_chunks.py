@@ -12,30 +12,35 @@ other chunks count if they have several lines and 12 words. Shorter ones, such
 as a common closing line, stay.
 
 Of equal runs or chunks the first (by doc_id, then place) stays and the others
-are cut out. Lines are equal if their 128-bit digests are; blank lines between
-them don't matter. Only digests and places are shuffled for this, not text.
+are cut out. Equal 128-bit digests of their lines find them, so whole texts needn't
+be shuffled for this. What overlaps is joined to one repeat, and its bytes are
+compared with those of the passage that stays before it is cut; only blank lines
+between lines don't matter. A repeat that differs stays whole.
 
 Odd input: NULL, empty and blank texts stay as they are, and so do rows without
-a doc_id. Rows that repeat a doc_id and text are one document. In a text that
+a doc_id. Rows that repeat a doc_id and text are one document. Of different texts with
+one doc_id, each loses only what it holds itself. In a text that
 repeats a line over and over, the first run of over 50 words stays. A document
 of which nothing is left has an empty text. All columns are kept; n_chars, where
-there is one, is set to the new length. An empty table gives an empty result.
+there is one, is set to the new length, and chunks_removed is replaced. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
 from fundprep.llm.hashing import LINE_END, ODD, SPACES, Powers, mixed, small_batches, text_bytes, word_hashes
-from fundprep.llm.tables import corpus_table
+from fundprep.llm.tables import corpus_table, kept
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[list(SPACES)] = True
@@ -117,16 +122,82 @@ def passages(docs: DataFrame, mean_lines: int, long_words: int, least_words: int
         run, "doc_id long, first int, end int, high long, low long")
 
 
+def repeats(found: DataFrame) -> DataFrame:
+    """(doc_id, first, end, source, source_first, source_end): every place that
+    repeats an earlier one, the source. Overlapping repeats of one place are one."""
+    equal = Window.partitionBy("high", "low").orderBy("doc_id", "first")
+    found = found.withColumn("kept", F.first(F.struct("doc_id", "first", "end")).over(equal))
+    # What overlaps the copy that stays is no repeat of it.
+    places = (found.where("doc_id <> kept.doc_id OR first >= kept.end").groupBy("doc_id").agg(
+        F.collect_set(F.struct("first", "end", "kept.doc_id", F.col("kept.first").alias("source_first"),
+                               F.col("kept.end").alias("source_end"))).alias("places")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = pc.list_parent_indices(batch["places"]).to_numpy()
+            first, end, source, source_first, source_end = (
+                c.to_numpy().astype(np.int64) for c in batch["places"].flatten().flatten())
+            if not len(row):
+                continue
+            shift, longer = source_first - first, (source_end - source_first) - (end - first)
+            order = np.lexsort((first, longer, shift, source, row))
+            row, first, end, source, shift, longer = (x[order] for x in (row, first, end, source, shift, longer))
+            group = np.append(0, np.cumsum(np.any([x[1:] != x[:-1] for x in (row, source, shift, longer)], axis=0))) << 32
+            reach = np.maximum.accumulate(group + end)
+            new = np.flatnonzero(np.append(True, group[1:] + first[1:] > reach[:-1]) | (longer != 0))
+            last = np.append(new[1:], len(row)) - 1
+            ends = np.where(longer[new] != 0, end[new], reach[last] - group[last])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(row[new])), pa.array(first[new]), pa.array(ends), pa.array(source[new]),
+                 pa.array(first[new] + shift[new]), pa.array(ends + shift[new] + longer[new])],
+                ["doc_id", "first", "end", "source", "source_first", "source_end"])
+
+    return places.mapInArrow(
+        run, "doc_id long, first long, end long, source long, source_first long, source_end long")
+
+
+def originals(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """(source, source_first, source_end, original) with the bytes of all
+    sources. Different texts with one doc_id give a row each."""
+    wanted = (repeated.groupBy(F.col("source").alias("doc_id"))
+              .agg(F.collect_set(F.struct("source_first", "source_end")).alias("wanted")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            for doc, text, ranges in zip(batch["doc_id"].to_pylist(), batch["text"], batch["wanted"]):
+                data = text.as_buffer().to_pybytes() if text.is_valid else b""
+                first, end = (c.to_numpy() for c in ranges.values.flatten())
+                # Ranges of one text may overlap, so their bytes are passed on in parts.
+                part = np.cumsum(end - first) >> 21
+                for some in np.split(np.arange(len(first)), np.flatnonzero(np.diff(part)) + 1):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([doc] * len(some), pa.int64()), pa.array(first[some]), pa.array(end[some]),
+                         pa.array([data[a:b] for a, b in zip(first[some], end[some])], pa.binary())],
+                        ["source", "source_first", "source_end", "original"])
+
+    found = docs.select(F.col("doc_id").cast("long"), "text").join(wanted.hint("merge"), "doc_id").mapInArrow(
+        run, "source long, source_first long, source_end long, original binary")
+    return found.distinct()
+
+
+def same_lines(a: bytes, b: bytes) -> bool:
+    """Whether two passages are equal but for blank lines."""
+    return a == b or re.sub(b"\n+", b"\n", a).strip(b"\n") == re.sub(b"\n+", b"\n", b).strip(b"\n")
+
+
 @F.pandas_udf(StructType().add("text", StringType()).add("passages", IntegerType()))
 def without(text: pd.Series, cuts: pd.Series) -> pd.DataFrame:
-    """The texts without the given ranges of bytes, which may overlap, and how
-    many separate passages these were."""
+    """The texts without those ranges of bytes that equal their originals. Ranges
+    may overlap; the second column tells how many separate passages were cut."""
 
     def cut(text: str | None, ranges: np.ndarray | None) -> tuple[str | None, int]:
-        if text is None or ranges is None or not len(ranges):
+        if text is None or ranges is None:
             return text, 0
         data, at, left, n = text.encode(), -1, [], 0
-        for first, end in sorted((r["first"], r["end"]) for r in ranges):
+        equal = {(r["first"], r["end"]) for r in ranges if same_lines(data[r["first"]:r["end"]], r["original"])}
+        if not equal:
+            return text, 0
+        for first, end in sorted(equal):
             if first > at:
                 left.append(data[max(at, 0):first])
                 n += 1
@@ -141,17 +212,15 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 3, long_words: int
                            passage_words: int = 50) -> DataFrame:
     """``docs`` (doc_id, text, ...) without passages that an earlier document,
     or an earlier place, has; ``chunks_removed`` tells how many were cut."""
-    equal = Window.partitionBy("high", "low").orderBy("doc_id", "first")
-    found = (passages(docs, mean_lines, long_words, least_words, passage_words)
-             .withColumn("kept", F.first(F.struct("doc_id", "first", "end")).over(equal)))
-    # What overlaps the copy that stays is no repeat of it.
-    cuts = (found.where("doc_id <> kept.doc_id OR first >= kept.end")
-            .groupBy("doc_id").agg(F.collect_set(F.struct("first", "end")).alias("cuts")))
-    cut = docs.join(cuts, "doc_id", "left").withColumn("cuts", without("text", "cuts")).withColumn("text", F.col("cuts.text"))
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("cuts.passages") == 0, F.col("n_chars"))
-                             .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns, F.col("cuts.passages").alias("chunks_removed"))
+    repeated = kept(repeats(passages(docs, mean_lines, long_words, least_words, passage_words)), "repeats")
+    cuts = (repeated.join(originals(docs, repeated).hint("merge"), ["source", "source_first", "source_end"])
+            .groupBy("doc_id").agg(F.collect_list(F.struct("first", "end", "original")).alias("cuts")))
+    cut = (docs.select("doc_id", F.struct("*").alias("row")).join(cuts, "doc_id", "left")
+           .select("row", without("row.text", "cuts").alias("cut")))
+    new = {"text": F.col("cut.text"),
+           "n_chars": F.when(F.col("cut.passages") == 0, F.col("row")["n_chars"]).otherwise(F.length("cut.text"))}
+    return cut.select(*(new.get(f.name, F.col("row")[f.name]).cast(f.dataType).alias(f.name)
+                        for f in docs.schema if f.name != "chunks_removed"), F.col("cut.passages").alias("chunks_removed"))
 
 
 def line_dedup_job(spark: SparkSession, base: str) -> DataFrame:
