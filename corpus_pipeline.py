@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fundprep.llm.decontamination import contaminated_words
 from fundprep.llm.line_chunks import remove_repeated_chunks
-from fundprep.llm.mixing import mix_documents
+from fundprep.llm.mixing import WORD, mix_documents
 from fundprep.llm.near_duplicates import similar_documents
 from fundprep.llm.tables import corpus_table, kept
 from fundprep.llm.toxicity import toxicity_scores
@@ -40,8 +40,11 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    return without(docs, similar_documents(docs).where("component_id <> doc_id"))
+    """The first document of each group of near duplicates, and one row of those
+    that repeat a doc_id and text."""
+    left = without(docs, similar_documents(docs).where("component_id <> doc_id"))
+    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return left.withColumn("unnamed_row", unnamed).dropDuplicates(["doc_id", "text", "unnamed_row"]).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +53,12 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How many words the mix takes of each document, repeats counted."""
-    return mix_documents(docs)
+    """How many words the mix takes of each document, repeats counted, with the
+    document's text as the stages before have left it. Rows without a doc_id have
+    their counts only."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    texts = docs.where("doc_id IS NOT NULL").groupBy("doc_id", size.alias("size")).agg(F.min("text").alias("text"))
+    return mix_documents(docs).join(texts.hint("merge"), ["doc_id", "size"], "left")
 
 
 STAGES = [
