@@ -302,5 +302,17 @@ def test_pipeline_stages_keep_columns(spark, tmp_path):
     table = spark.read.parquet(f"{tmp_path}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, table, str(tmp_path)).columns == table.columns, name
-    left = {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    mixed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    left = {r["doc_id"] for r in mixed}
+    assert all(r["text"] == texts[r["doc_id"]] for r in mixed)
     assert not left & {7, 9} and not any(i % 5 == 0 for i in left) and len(left) >= 150
+
+
+def test_pipeline_keeps_one_row_of_repeated_documents(spark):
+    import corpus_pipeline
+    a, b, c = (" ".join(sentences(i, 60)) for i in range(3))
+    rows = [(1, a), (1, a), (1, b), (None, c), (None, c), (2, None), (2, None), (3, a)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    stage = dict(corpus_pipeline.STAGES)["n-gram Jaccard join"]
+    got = sorted(((r["doc_id"], r["text"]) for r in stage(spark, table, "").collect()), key=str)
+    assert got == sorted([(1, a), (1, b), (None, c), (None, c), (2, None)], key=str)
