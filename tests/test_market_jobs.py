@@ -8,7 +8,7 @@ import pytest
 from tables import rows, written
 
 from fundprep.operators.feeds import FeedFormats
-from fundprep.plans import documents, portfolio, quotes
+from fundprep.plans import documents, orders, portfolio, quotes
 from fundprep.sources.tables import SCHEMAS
 from fundprep.streaming import quotes as streams
 
@@ -75,6 +75,16 @@ def test_trades_reach_the_targets(spark, base):
     assert (missing["current_weight"], missing["target_weight"]) == (0, 0.25) and abs(missing["trade_value"] - 0.625) < 1e-12
 
 
+def test_trades_of_a_fund_that_closed_at_zero(spark):
+    day = dt.date(2024, 1, 2)
+    limits = spark.createDataFrame([(1, 5, "fund", "7", None, None, 0.5, dt.datetime(2024, 1, 1), None)], SCHEMAS["policy_limits"])
+    book = spark.createDataFrame([(5, 1000, day, 2.0), (5, 7, day, 3.0)], "investor_id long, fund_code long, as_of date, units double")
+    closes = spark.createDataFrame([(1000, day, 10.0), (7, day, 0.0)], "fund_code long, day date, close double")
+    trades = portfolio.rebalance_trades(limits, book, closes, portfolio.weights(portfolio.valuation(book, closes)))
+    assert [tuple(r) for r in trades.collect()] == [(5, 7, 0.0, 0.5, 10.0, None)]
+    assert orders.allocations(trades, book).count() == 0
+
+
 def test_instruments_and_fees(spark, base):
     got = {r["doc_key"]: r for r in documents.instrument_docs_load_job(spark, base).collect()}
     assert got.keys() == {"ins-7", "ins-1000"}
