@@ -49,6 +49,22 @@ def test_covariance_over_common_days(spark):
         assert abs(x["covariance"] - np.cov(*both)[0, 1]) < 1e-9 and abs(x["correlation"] - np.corrcoef(*both)[0, 1]) < 1e-9
 
 
+def test_covariance_between_groups_of_funds(spark):
+    r = random.Random(5)
+    by_fund = {fund: {d: r.gauss(0, 1) for d in r.sample(range(60), 50)} for fund in range(12)}
+    pairs = spark.createDataFrame([(1, a, b) for a in range(13) for b in range(a, 13)], "investor_id long, fund_a long, fund_b long")
+    got = portfolio.return_covariance(pairs, returns(spark, by_fund), group_size=3).collect()
+    assert len(got) == 91 == len({(x["fund_a"], x["fund_b"]) for x in got})
+    for x in got:
+        days = sorted(by_fund.get(x["fund_a"], {}).keys() & by_fund.get(x["fund_b"], {}).keys())
+        assert x["n_common"] == len(days)
+        if days:
+            both = [[by_fund[x[f]][d] for d in days] for f in ("fund_a", "fund_b")]
+            assert abs(x["covariance"] - np.cov(*both)[0, 1]) < 1e-9 and abs(x["correlation"] - np.corrcoef(*both)[0, 1]) < 1e-9
+        else:
+            assert x["covariance"] is None and x["correlation"] is None
+
+
 def test_weights_exposures_and_breaches(spark):
     day = datetime.date(2024, 1, 31)
     book = spark.createDataFrame([(1, 10, day, 3.0), (1, 20, day, 1.0), (1, 30, day, 5.0), (2, 20, day, 0.0)],
