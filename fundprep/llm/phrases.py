@@ -41,6 +41,8 @@ LEAST = 30
 COVERED_PERCENT = 80
 SHARD_BYTES = 12 << 20
 RANKING_PARTS = 64
+#: A task reads all shards of a file at once.
+SHARDS_PER_FILE = 4
 SHARDS = "lang string, n_words long, words array<string>, places binary"
 
 
@@ -190,7 +192,7 @@ def longer_phrases(texts: DataFrame, longest: int) -> DataFrame:
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, length, a) of all phrases of up to ``longest`` words that
     occur ``least`` times or more, and (lang, n) with the number of all words."""
-    texts = kept(shards(docs), "phrase-shards")
+    texts = kept(shards(docs), "phrase-shards", SHARDS_PER_FILE)
     total = F.sum("n").over(Window.partitionBy("pair"))
     frequent = (pairs(texts).withColumn("total", total).where(F.col("total") >= least)
                 .groupBy("shard").agg(F.collect_list("place").alias("frequent")))

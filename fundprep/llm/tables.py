@@ -13,11 +13,12 @@ def corpus_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def kept(df: DataFrame, name: str) -> DataFrame:
+def kept(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
     Later steps read the files, so a lost executor costs no recomputation of
-    what came before, and every reader sees the same rows."""
+    what came before, and every reader sees the same rows. Spark holds some thousand
+    rows of a file at once, so very large rows need a limit of ``rows_per_file``."""
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundprep.llm import phrases
 from fundprep.llm.phrases import collocations
@@ -52,5 +53,13 @@ def test_equals_brute_force_for_any_shard_size(spark, monkeypatch, shard_bytes):
     assert len(got) > 60
 
 
+def test_shards_are_read_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SHARD_BYTES", 100)
+    docs = spark.range(300).selectExpr("'en' AS lang", "concat('some words of text ', id) AS text").coalesce(1)
+    shards = phrases.kept(phrases.shards(docs), "shards", phrases.SHARDS_PER_FILE)
+    files = [r["count"] for r in shards.groupBy(F.input_file_name()).count().collect()]
+    assert len(files) > 1 and max(files) == phrases.SHARDS_PER_FILE
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
