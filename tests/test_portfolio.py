@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 
+from fundprep.operators import minvar
 from fundprep.plans import portfolio
 
 
@@ -65,6 +66,22 @@ def test_covariance_between_groups_of_funds(spark):
             assert x["covariance"] is None and x["correlation"] is None
 
 
+def test_only_complete_matrices_are_put_together(spark, monkeypatch):
+    solve = minvar.solve_investor
+
+    def complete(pdf):
+        assert pdf["covariance"].notna().all()
+        return solve(pdf)
+
+    monkeypatch.setattr(minvar, "solve_investor", complete)
+    pairs = spark.createDataFrame([(i, a, b) for i, held in ((1, (1, 2)), (2, (1, 2, 3))) for a in held for b in held if a <= b],
+                                  "investor_id long, fund_a long, fund_b long")
+    covariances = spark.createDataFrame([(1, 1, 1.0), (1, 2, 0.0), (2, 2, 1.0), (1, 3, None), (2, 3, 0.0), (3, 3, 1.0)],
+                                        "fund_a long, fund_b long, covariance double")
+    got = portfolio.min_variance_weights(pairs, covariances).collect()
+    assert sorted((r["investor_id"], r["fund_code"], round(r["weight"], 6)) for r in got) == [(1, 1, 0.5), (1, 2, 0.5)]
+
+
 def test_weights_exposures_and_breaches(spark):
     day = datetime.date(2024, 1, 31)
     book = spark.createDataFrame([(1, 10, day, 3.0), (1, 20, day, 1.0), (1, 30, day, 5.0), (2, 20, day, 0.0)],
