@@ -53,9 +53,8 @@ def test_equals_brute_force_for_any_shard_size(spark, monkeypatch, shard_bytes):
     assert len(got) > 60
 
 
-def test_shards_are_read_a_few_at_a_time(spark, monkeypatch):
-    monkeypatch.setattr(phrases, "SHARD_BYTES", 100)
-    docs = spark.range(300).selectExpr("'en' AS lang", "concat('some words of text ', id) AS text").coalesce(1)
+def test_shards_are_read_a_few_at_a_time(spark):
+    docs = spark.range(300).selectExpr("cast(id % 10 AS string) AS lang", "concat('some words of text ', id) AS text").coalesce(1)
     shards = phrases.kept(phrases.shards(docs), "shards", phrases.SHARDS_PER_FILE)
     files = [r["count"] for r in shards.groupBy(F.input_file_name()).count().collect()]
     assert len(files) > 1 and max(files) == phrases.SHARDS_PER_FILE
