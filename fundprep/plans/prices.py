@@ -27,27 +27,18 @@ def with_level(closes: DataFrame, n: int = NEIGHBOURS, keys: Sequence[str] = ("f
     the mean of two decimals exact. NULL without neighbours. ``keys`` tell the
     series of closes apart.
 
-    Windows over the closes above 0 give each of them its neighbours on both sides,
-    itself included; a 0 takes over the lists of the closes beside it."""
-    known = Window.partitionBy(*keys, F.col("close") == 0).orderBy("day")
-    lists = closes.select(
-        "*", *[F.when(F.col("close") != 0, F.collect_list("close").over(known.rowsBetween(*frame))).alias(name)
-               for name, frame in (("_before", (-n, 0)), ("_after", (0, n)))])
-    forward = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    backward = Window.partitionBy(*keys).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0)
-    lists = lists.withColumns({"_before": F.last("_before", ignorenulls=True).over(forward),
-                               "_after": F.last("_after", ignorenulls=True).over(backward)})
-    # A close above 0 is the last of its own first list and the first of its second.
-    own = F.when(F.col("close") != 0, 1).otherwise(0)
-    some = lambda c: F.coalesce(c, F.array().cast("array<decimal(18,4)>"))
-    before, after = some(F.col("_before")), some(F.col("_after"))
-    before = F.slice(F.reverse(before), own + 1, F.lit(n))
-    after = F.slice(after, own + 1, F.lit(n))
-    lists = lists.withColumn("_near", F.sort_array(F.concat(before, after)))
-    size = F.size("_near")
+    One window over each series gives all neighbours, so that a task sorts its closes
+    once and sorts nothing but them."""
+    by_day = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY day)"
+    beside = {f"_{side}_{i}": F.expr(f"{side}(nullif(close, 0), {i}) IGNORE NULLS {by_day}")
+              for side in ("lag", "lead") for i in range(1, n + 1)}
+    near = F.sort_array(F.array(*beside), asc=False)  # NULLs come last
+    size = sum(F.col(c).isNotNull().cast("int") for c in beside)
     middle = lambda i: F.get("_near", F.floor(i / 2).cast("int"))
-    return lists.withColumn("twice_level", F.when(size > 0, middle(size - 1) + middle(size))) \
-        .drop("_before", "_after", "_near")
+    return (closes.select("*", *[c.alias(name) for name, c in beside.items()])
+            .select(*closes.columns, near.alias("_near"), size.alias("_size"))
+            .withColumn("twice_level", F.when(F.col("_size") > 0, middle(F.col("_size") - 1) + middle(F.col("_size"))))
+            .drop("_near", "_size"))
 
 
 def checked_closes(closes: DataFrame, keys: Sequence[str] = ("fund_code",)) -> DataFrame:

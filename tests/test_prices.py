@@ -65,6 +65,11 @@ def returns_of(spark, closes):
     return Q.daily_returns(table(spark, {1: closes}))
 
 
+def test_closes_are_sorted_once_and_without_their_neighbours(spark):
+    plan = prices.checked_closes(table(spark))._jdf.queryExecution().sparkPlan().toString()
+    assert sum(line.lstrip(" :+-*").startswith("Window ") for line in plan.splitlines()) == 1 and "collect_list" not in plan
+
+
 def test_estimates_and_errors_equal_brute_force(spark):
     closes = {d: c for d, c in series(7, 90).items() if c}
     returns = returns_of(spark, closes)
