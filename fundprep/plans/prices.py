@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundprep.operators.tables import write_table
+from fundprep.operators.tables import computed_once, write_table
 from fundprep.plans import quotes as Q
 from fundprep.workspace import fresh_dir
 
@@ -46,9 +46,10 @@ def checked_closes(closes: DataFrame, keys: Sequence[str] = ("fund_code",)) -> D
     ``zero``, or ``jump`` if it is more than half of its level away from it."""
     twice = F.col("twice_level")
     jump = F.abs(4 * F.col("close") - 2 * twice) > twice
-    return with_level(closes, keys=keys).select(
+    checked = with_level(closes, keys=keys).select(
         *keys, "day", "close", (twice.cast("double") / 2).alias("level"),
         F.when(F.col("close") == 0, F.lit("zero")).when(jump, F.lit("jump")).alias("reason"))
+    return computed_once(checked, "level", "reason")
 
 
 def corrected_closes(checked: DataFrame) -> DataFrame:

@@ -70,6 +70,11 @@ def test_closes_are_sorted_once_and_without_their_neighbours(spark):
     assert sum(line.lstrip(" :+-*").startswith("Window ") for line in plan.splitlines()) == 1 and "collect_list" not in plan
 
 
+def test_levels_are_computed_once_for_each_close(spark):
+    plan = prices.corrected_closes(prices.checked_closes(table(spark)))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sort_array") == 1
+
+
 def test_estimates_and_errors_equal_brute_force(spark):
     closes = {d: c for d, c in series(7, 90).items() if c}
     returns = returns_of(spark, closes)
