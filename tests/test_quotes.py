@@ -79,3 +79,9 @@ def test_consolidation_closes_and_returns(spark):
     assert rets[dt.date(2024, 1, 3)].prev_day == dt.date(2024, 1, 2)
     assert abs(rets[dt.date(2024, 1, 3)].ret - (11.0001 / 10.6 - 1)) < 1e-12
     assert dt.date(2024, 1, 2) not in rets
+
+
+def test_quote_times_are_parsed_once(spark):
+    raw, formats, _ = frames(spark)
+    plan = Q.typed_quotes(Q.parse_quotes(raw, formats))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("dd.MM.yyyy HH:mm:ss") == 1
