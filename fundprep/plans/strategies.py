@@ -72,9 +72,14 @@ def monthly_returns(closes: DataFrame) -> DataFrame:
     month of the last close of all; 0 where the fund has no new close."""
     corrected = corrected_closes(checked_closes(closes))
     ends = corrected.groupBy("fund_code", F.trunc("day", "month").alias("month")).agg(F.max_by("close", "day").alias("close"))
-    before = ends.select("fund_code", F.add_months("month", 1).alias("month"), F.col("close").alias("before"))
+    # each close ends its month and is what the next one starts from
+    none = F.lit(None).cast("double")
+    both = ends.select("fund_code", F.inline(F.array(
+        F.struct("month", "close", none.alias("before")),
+        F.struct(F.add_months("month", 1).alias("month"), none.alias("close"), F.col("close").alias("before")))))
+    months = both.groupBy(*SERIES).agg(F.max("close").alias("close"), F.max("before").alias("before"))
     last = closes.agg(F.trunc(F.max("day"), "month")).scalar()
-    return before.filter(F.col("month") <= last).join(ends, SERIES, "left").select(
+    return months.filter(F.col("before").isNotNull() & (F.col("month") <= last)).select(
         *SERIES, (F.coalesce("close", "before") / F.col("before") - 1).alias("ret"))
 
 
@@ -88,7 +93,9 @@ def backtest(weights: DataFrame, returns: DataFrame) -> DataFrame:
 
 
 def strategy_backtest_job(spark: SparkSession, base: str) -> DataFrame:
-    """Write the weights of every strategy; returns what they would have earned."""
+    """Write the weights of every strategy; returns what they would have earned.
+    The estimates are written too, as weights and their totals both read them."""
     closes = Q.stored_closes(spark, base)
-    weights = write_table(strategy_weights(estimates(known_closes(closes))), fresh_dir(spark, "strategy_weights"))
+    estimated = write_table(estimates(known_closes(closes)), fresh_dir(spark, "monthly_estimates"))
+    weights = write_table(strategy_weights(estimated), fresh_dir(spark, "strategy_weights"))
     return backtest(weights, monthly_returns(closes))

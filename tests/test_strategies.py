@@ -91,3 +91,8 @@ def test_later_closes_never_change_weights(spark):
     changed = {f: {d: c * 3 if d >= month else c for d, c in closes.items()} for f, closes in FUNDS.items()}
     before, after = (({k: w for k, w in found_weights(spark, f)[0].items() if k[1] <= month}) for f in (FUNDS, changed))
     assert before == after and before
+
+
+def test_monthly_returns_correct_closes_once(spark):
+    plan = strategies.monthly_returns(frame(spark, FUNDS))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sort_array") == 1
