@@ -59,10 +59,32 @@ def contradict(cons: list[tuple[np.ndarray, float]], pulls: np.ndarray) -> bool:
     return left.min() - sum(p * b for p, (_, b) in zip(pulls, cons)) > 1e-9 * pulls.sum()
 
 
+def on_active(x: np.ndarray, cons: list[tuple[np.ndarray, float]], near: np.ndarray, pulls: np.ndarray,
+              ) -> np.ndarray | None:
+    """The exact portfolio closest to ``x``, if the funds that ``near`` holds and the
+    constraints with ``pulls`` are those that decide it; else None. What is returned
+    meets all optimality conditions."""
+    held = near > 1e-9
+    active = [i for i, pull in enumerate(pulls) if pull > 1e-9]
+    left = np.array([np.ones_like(x)] + [cons[i][0] for i in active])
+    right = np.array([1.0] + [cons[i][1] for i in active])
+    inside = left[:, held]
+    prices = np.linalg.lstsq(inside @ inside.T, inside @ x[held] - right, rcond=None)[0]
+    moved = x - prices @ left
+    exact = np.where(held, moved, 0.0)
+    kept = (exact.min() >= 0 and prices[1:].min(initial=0.0) >= 0 and moved[~held].max(initial=0.0) <= 1e-12
+            and abs(exact.sum() - 1) < 1e-10 and all(a @ exact <= b + 1e-10 for a, b in cons))
+    return exact if kept else None
+
+
 def closest_weights(x: np.ndarray, cons: list[tuple[np.ndarray, float]], max_cycles: int = 20_000,
                     ) -> tuple[np.ndarray, str]:
     """The portfolio closest to ``x`` that meets ``cons``, and how it ended:
-    ``optimal``, ``infeasible`` (proven) or ``not converged``."""
+    ``optimal``, ``infeasible`` (proven) or ``not converged``.
+
+    The projections alone may need thousands of cycles for the last digits. So every
+    few cycles the funds held and constraints met by then are solved exactly."""
+    start = x
     to_simplex, pulls = np.zeros_like(x), np.zeros(len(cons))
     for cycle in range(1, max_cycles + 1):
         y = x + to_simplex
@@ -77,6 +99,8 @@ def closest_weights(x: np.ndarray, cons: list[tuple[np.ndarray, float]], max_cyc
             pulls[i] = pull
         if moved < 1e-10:
             return portfolio, "optimal"
+        if cycle % 10 == 0 and (exact := on_active(start, cons, portfolio, pulls)) is not None:
+            return exact, "optimal"
         if cycle % 50 == 0 and contradict(cons, pulls):
             return portfolio, "infeasible"
     return portfolio, "not converged"

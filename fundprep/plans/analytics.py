@@ -189,7 +189,8 @@ def policy_constrained_weights(spark: SparkSession, base: str) -> DataFrame:
     that keep every current limit: fund bounds and style, size, currency and
     sector exposure bands. ``status`` tells books that can't keep their limits
     from those without a result yet. Each investor's book and limits meet in one
-    co-grouped task."""
+    co-grouped task. Books are small but take long to solve, so their number of
+    partitions is fixed: by size, Spark would merge them into a few."""
     held = P.weights_from(spark, base).filter(F.col("weight").isNotNull())
     master = FS.fund_master_from(spark, base)
     sectors = FS.sector_weights_long(FS.sheets(spark, base))
@@ -206,6 +207,8 @@ def policy_constrained_weights(spark: SparkSession, base: str) -> DataFrame:
         "investor_id", "dimension", "dim_value", "min_weight", "max_weight")
     register_pickle_by_value(constrained)
     register_pickle_by_value(minvar)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    book, limits = (df.repartition(n, "investor_id") for df in (book, limits))
     return (book.groupBy("investor_id").cogroup(limits.groupBy("investor_id"))
             .applyInPandas(constrained.solve_investor, constrained.OUTPUT_SCHEMA))
 
