@@ -2,10 +2,12 @@
 against a plain-Python reading of the same rules."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from fundprep.operators.feeds import FeedFormats
 from fundprep.plans import quotes as Q
+from fundprep.sources.tables import SCHEMAS
 
 FORMATS = [
     (1, "close", "'", ".", "yyyy-MM-dd HH:mm:ss", "utf-8", 5),
@@ -85,3 +87,18 @@ def test_quote_times_are_parsed_once(spark):
     raw, formats, _ = frames(spark)
     plan = Q.typed_quotes(Q.parse_quotes(raw, formats))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("dd.MM.yyyy HH:mm:ss") == 1
+
+
+def test_parsing_many_feeds_stays_in_methods_that_the_jvm_compiles(spark, capsys):
+    feeds = [(i, f"feed {i}", group, mark, "yyyy-MM-dd HH:mm:ss", "utf-8", i)
+             for i, (group, mark) in enumerate([("'", "."), (".", ","), ("' ", "."), (",", "."), ("  ", ","), ("", ".")])]
+    formats = FeedFormats(spark.createDataFrame(feeds, SCHEMAS["feed_formats"]))
+    rows = [(i, i % 6, "1000", "2024-01-02 10:00:00", text, text, "eur", None)
+            for i, text in enumerate(["1'000.5", "1.000,50", "1' 000.", "1,000.00", "1 000,0", ".0", "1,5", "1.5,5,5", "1,0", "1.0,0", "1.5", ""])]
+    parsed = Q.parse_quotes(spark.createDataFrame(rows, SCHEMAS["fund_quotes"]), formats)
+    found = [(str(r["price"]), r["volume"]) for r in parsed.orderBy("quote_id").collect()]
+    assert found == [("1000.5000", None), ("1000.5000", None), ("1000.0000", 1000), ("1000.0000", 1000), ("1000.0000", 1000), ("0.0000", 0),
+                     ("None", None), ("None", None), ("None", None), ("1.0000", 1), ("None", None), ("None", None)]
+    parsed.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
