@@ -18,9 +18,9 @@ fitted on labelled documents that the counts have not seen, turns these into a
 score from 0 to 1.
 
 Words and pairs are counted by their 64-bit hashes in tables that grow with the
-vocabulary. Those so common that there can only be ``common_terms`` of either are
-broadcast for scoring; all others are joined to the documents that hold them, which
-gives the same scores. A document belongs to fold crc32(doc_id as text) mod 5. Labels of
+vocabulary. The most frequent ones, up to ``common_terms`` of either, are broadcast for
+scoring; all others are joined to the documents that hold them, which gives the same
+scores. A document belongs to fold crc32(doc_id as text) mod 5. Labels of
 fold 0 are never used; fold 4 fits the curve, the others make the counts.
 
 Odd input: NULL, empty and wordless texts get the score of a document without
@@ -33,6 +33,7 @@ table gives an empty result, and other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,8 @@ FEATURES = ["overall", "length", "word", "pair", "stretch"]
 FILTER_BITS = 25
 #: A pair counts from so many toxic documents on.
 PAIR_DOCUMENTS = 5
+#: So many counted terms of a task wait in memory for others to be added to them.
+WAITING = 1 << 19
 #: The share of a pair's probability that comes from documents of both kinds.
 SHARED_PAIRS = 0.3
 
@@ -89,11 +92,33 @@ def signed(hashes: np.ndarray) -> pa.Array:
     return pa.array(hashes.view(np.int64))
 
 
+def added_up(counts: Iterator[pa.RecordBatch], waiting: int = WAITING) -> Iterator[pa.RecordBatch]:
+    """The same counts with equal terms added up, so that a task returns a term once and
+    not with every batch of texts that has it. Beyond ``waiting`` different terms it
+    returns what it has and starts again. The last column has the counts."""
+    held: list[pa.RecordBatch] = []
+    for batch in counts:
+        held.append(batch)
+        if sum(map(len, held)) > waiting:
+            held = one_row_per_term(held)
+            if sum(map(len, held)) > waiting // 2:
+                yield from held
+                held = []
+    if held:
+        yield from one_row_per_term(held)
+
+
+def one_row_per_term(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    *term, count = counts[0].schema.names
+    table = pa.Table.from_batches(counts).group_by(term, use_threads=False).aggregate([(count, "sum")])
+    return table.select([*term, f"{count}_sum"]).rename_columns([*term, count]).combine_chunks().to_batches()
+
+
 def word_counts(docs: DataFrame, count: str, wanted=None) -> DataFrame:
     """(term, ``count``): in how many of some ``docs`` a word is, in parts to be
     added up; only words that the broadcast filter ``wanted`` lets through, if there is one."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             hashes, text, _ = words_of(batch["text"])
             if wanted is not None:
@@ -102,14 +127,14 @@ def word_counts(docs: DataFrame, count: str, wanted=None) -> DataFrame:
             place, counts = document_counts(hashes, text)
             yield pa.RecordBatch.from_arrays([signed(hashes[place]), pa.array(counts)], ["term", count])
 
-    return docs.select("text").mapInArrow(run, f"term long, {count} long")
+    return docs.select("text").mapInArrow(lambda batches: added_up(counted(batches)), f"term long, {count} long")
 
 
 def pair_counts(docs: DataFrame, count: str, wanted=None) -> DataFrame:
     """(term, first, second, ``count``) for pairs of words, as word_counts; only
     those that the broadcast filter ``wanted`` lets through, if there is one."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             hashes, text, _ = words_of(batch["text"])
             pairs, second = pairs_of(hashes, text)
@@ -121,7 +146,8 @@ def pair_counts(docs: DataFrame, count: str, wanted=None) -> DataFrame:
                 [signed(pairs[place]), signed(hashes[second[place] - 1]), signed(hashes[second[place]]), pa.array(counts)],
                 ["term", "first", "second", count])
 
-    return docs.select("text").mapInArrow(run, f"term long, first long, second long, {count} long")
+    return docs.select("text").mapInArrow(
+        lambda batches: added_up(counted(batches)), f"term long, first long, second long, {count} long")
 
 
 def hash_filter(hashes: DataFrame) -> np.ndarray:
@@ -193,10 +219,12 @@ def pair_evidence(learning: DataFrame, words: DataFrame, unknown: float) -> Data
 
 
 def with_common(evidence: DataFrame, common_terms: int) -> DataFrame:
-    """``evidence`` with ``common``: true for at most ``common_terms`` rows, as
-    each of them has more than that part of all counts."""
-    total = evidence.agg(F.sum("n")).first()[0] or 0
-    return evidence.select("term", "value", (F.col("n") > total / common_terms).alias("common"))
+    """``evidence`` with ``common``: true for the most frequent terms, as many as fit
+    into ``common_terms``. Terms in about equally many documents go together."""
+    level = F.floor(16 * F.log2("n"))
+    sizes = sorted(evidence.groupBy(level).count().collect(), reverse=True)  # some hundred levels
+    fitting = [at for (at, _), terms in zip(sizes, accumulate(n for _, n in sizes)) if terms <= common_terms]
+    return evidence.select("term", "value", (level >= min(fitting) if fitting else F.lit(False)).alias("common"))
 
 
 def common_sums(docs: DataFrame, common, rare, unknown: float) -> DataFrame:

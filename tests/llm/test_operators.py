@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from fundprep.llm import (decontamination, html_text, licences, line_chunks, mixing, near_duplicates, nearest,
@@ -243,6 +244,25 @@ def test_toxicity_on_held_out_documents(spark):
     assert {x["score"] for x in toxicity.toxicity_scores(docs(spark, texts[:9]), labels.limit(0)).collect()} == {0.0}
 
 
+def test_a_task_returns_each_counted_term_once(spark):
+    long = "one two three " * 200_000  # a batch of its own
+    texts = docs(spark, [long, long, long, "two three four"]).coalesce(1)
+    assert sorted(r["n"] for r in toxicity.word_counts(texts, "n").collect()) == [1, 3, 4, 4]
+    assert sorted(r["n"] for r in toxicity.pair_counts(texts, "n").collect()) == [1, 3, 3, 4]
+
+
+def test_counts_are_returned_early_when_many_terms_wait():
+    batches = [pa.RecordBatch.from_pydict({"term": terms, "n": [1] * len(terms)}) for terms in ([1, 2], [2, 3], [3, 4], [1, 1])]
+    out = [list(zip(*b.to_pydict().values())) for b in toxicity.added_up(iter(batches), 3)]
+    assert [sorted(b) for b in out] == [[(1, 1), (2, 2), (3, 1)], [(1, 2), (3, 1), (4, 1)]]
+
+
+def test_all_terms_are_common_that_fit(spark):
+    evidence = spark.createDataFrame([(i, n, 0.5) for i, n in enumerate([900, 70, 70, 8, 1])], "term long, n long, value double")
+    common = lambda most: [r["term"] for r in toxicity.with_common(evidence, most).where("common").orderBy("term").collect()]
+    assert [common(n) for n in (0, 1, 2, 3, 4, 5)] == [[], [0], [0], [0, 1, 2], [0, 1, 2, 3], [0, 1, 2, 3, 4]]
+
+
 def test_toxic_phrase_of_ordinary_words(spark):
     """Single words tell nothing here, and few words are common enough to be broadcast."""
     texts = []
